@@ -212,9 +212,9 @@ def table_schema_description(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_table_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registrations stored in a delimited text table and read back through it."""
     cfg = new_deployment(spark, "text")
-    create_layer(spark, cfg, "workload")
-    table = cfg.table("workload", "round_trip")
-    define_text_table(spark, table, REGISTRATION_FIELDS, cfg.table_location("workload", "round_trip"))
+    create_layer(spark, cfg, "scratch")
+    table = cfg.table("scratch", "round_trip")
+    define_text_table(spark, table, REGISTRATION_FIELDS, cfg.table_location("scratch", "round_trip"))
     source = read_table(spark, tables_dir, REGISTRATIONS)
     write_by_name(spark, source.select(*reversed(REGISTRATION_COLUMNS)), table)
     return spark.table(table)
