@@ -94,7 +94,9 @@ def clean_registrations(landing: DataFrame) -> DataFrame:
     The same rows as :func:`curate`, with ``legislative_district`` and
     ``dol_vehicle_id`` left numeric so grouping and counting need no casts.
     """
-    cleaned = landing.select(
+    # A null VIN stays null after trimming; testing the stored column as well
+    # lets the reader skip such rows before the text is cleaned.
+    cleaned = landing.filter(F.col("vin").isNotNull()).select(
         *[(clean_column(c) if c not in TEXT_ID_COLUMNS else F.col(c)).alias(c)
           for c in REGISTRATION_COLUMNS]
     )

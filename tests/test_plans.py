@@ -6,23 +6,24 @@ from lakestage.plans import layer_jobs, reports
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain("formatted")`` prints it."""
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
 
 
 def test_summary_plan(spark, sf01):
     df = reports.vehicle_summary(spark, sf01)
     text = plan_text(df)
-    assert text.count("Exchange hashpartitioning") == 1
-    assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEval" not in text
-    scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
-    assert "ReadSchema: struct<vin:string,state:string,model_year:int,electric_vehicle_type:string,electric_range:int>" in scan
-    assert "GreaterThan(model_year,2000)" in scan and "GreaterThanOrEqual(electric_range,0)" in scan
+    assert text.count("hashpartitioning(") == 1
+    assert "Python" not in text and "ArrowEval" not in text
+    assert "ReadSchema: struct<vin:string,state:string,model_year:int,electric_vehicle_type:string,electric_range:int>" in text
+    assert "GreaterThan(model_year,2000)" in text and "GreaterThanOrEqual(electric_range,0)" in text
 
 
 def test_year_scan_prunes_partitions(spark, sf01):
     df = layer_jobs.curated_year_scan(spark, sf01)
-    scan = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line][0]
-    assert "PartitionFilters: [isnotnull(model_year" in scan and "(model_year" in scan
+    text = plan_text(df)
+    assert "PartitionFilters: [isnotnull(model_year" in text and "(model_year#" in text
     assert df.inputFiles() and all("model_year=2023" in f for f in df.inputFiles())
 
 
