@@ -3,10 +3,13 @@
 The rules follow ordinary comma-separated text: a field that starts with a
 double quote runs to its closing quote, a doubled quote inside it stands for
 one quote, and an opening quote that never closes runs to the end of the line.
-A comma separates fields only outside quotes, that is, when an even number of
-quotes precedes it.  Everything is a built-in expression (regular expressions,
-``split`` and ``transform``), so parsing runs in the JVM, code-generated, with
-no Python per row.
+A comma separates fields only outside quotes.
+
+Fields are cut by one linear scan of a regular expression: every match starts
+at the beginning of the line or right after a comma and takes either a quoted
+field or the text up to the next comma.  Everything is a built-in expression,
+so parsing runs in the JVM inside whole-stage code generation, with no Python
+per row.
 """
 
 from __future__ import annotations
@@ -14,12 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of quotes up to the end of the line:
-# the separator when the line's quotes are balanced.
-_SEPARATOR_BALANCED = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\\z)'
-# A comma followed by an odd number of quotes: the separator when one quote is
-# left open, because the open quote swallows every comma after it.
-_SEPARATOR_OPEN = ',(?=[^"]*+"(?:[^"]*+"[^"]*+")*+[^"]*+\\z)'
+# One field: a quoted field (doubled quotes inside, closing quote optional at
+# the end of the line) or unquoted text up to the next comma.  The lookbehind
+# anchors each field at the line start or just after a separator.
+_FIELD = '(?<![^,])("(?:[^"]++|"")*+"?|[^,"]*+)'
 
 
 def strip_one_cr(line: Column) -> Column:
@@ -32,24 +33,25 @@ def quote_count(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
 
 
-def has_open_quote(line: Column) -> Column:
-    """True when a quoted field never closes (an odd number of quotes)."""
-    return (quote_count(line) % 2) == 1
+def is_open_token(token: Column) -> Column:
+    """True for a quoted field whose closing quote never comes."""
+    return F.startswith(token, F.lit('"')) & ((quote_count(token) % 2) == 1)
+
+
+def has_open_quote(tokens: Column) -> Column:
+    """True when a line's quoted field never closes (only the last can)."""
+    return F.coalesce(is_open_token(F.get(tokens, F.size(tokens) - 1)), F.lit(False))
 
 
 def split_fields(line: Column) -> Column:
     """Split a line into raw field tokens, quotes still in place."""
-    return (
-        F.when(has_open_quote(line), F.split(line, _SEPARATOR_OPEN, -1))
-        .otherwise(F.split(line, _SEPARATOR_BALANCED, -1))
-    )
+    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
 
 
-def _token_value(token: Column) -> Column:
+def token_value(token: Column) -> Column:
     """Value of one token: unquote a quoted field; empty unquoted text is null."""
-    body = F.substring(token, 2, 1 << 30)
-    closed = (quote_count(token) % 2) == 0
-    body = F.when(closed, F.regexp_replace(body, '"\\z', "")).otherwise(body)
+    length = F.length(token)
+    body = token.substr(F.lit(2), length - F.when(is_open_token(token), 1).otherwise(2))
     return (
         F.when(F.startswith(token, F.lit('"')), F.replace(body, F.lit('""'), F.lit('"')))
         .when(token == F.lit(""), F.lit(None).cast("string"))
@@ -59,7 +61,7 @@ def _token_value(token: Column) -> Column:
 
 def parse_fields(line: Column) -> Column:
     """Array of the field values (string or null) of one line, quotes resolved."""
-    return F.transform(split_fields(line), _token_value)
+    return F.transform(split_fields(line), token_value)
 
 
 def is_integer_text(text: Column, sql_type: str) -> Column:

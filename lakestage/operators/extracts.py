@@ -13,8 +13,8 @@ from lakestage.sources.extracts import (
     data_lines,
     malformed_reason,
     parse_registrations,
+    with_tokens,
 )
-from lakestage.functions.csvline import parse_fields
 
 EXPECTED_HEADER = ",".join(REGISTRATION_COLUMNS)
 
@@ -26,12 +26,14 @@ def file_manifest(lines: DataFrame) -> DataFrame:
     One pass and one aggregation keyed by file; lines are parsed only to
     classify them.
     """
-    text = strip_one_cr(F.col("line"))
-    header = F.regexp_replace(text, "^﻿", "")
-    is_data = (F.col("line_no") > 1) & (text != F.lit(""))
-    is_blank = (F.col("line_no") > 1) & (text == F.lit(""))
-    reason = F.when(is_data, malformed_reason(text, parse_fields(text)))
-    return lines.groupBy("file_name").agg(
+    text = F.col("text")
+    header = F.regexp_replace(text, "^\ufeff", "")
+    body = F.col("line_no") > 1
+    is_data = body & (text != F.lit(""))
+    is_blank = body & (text == F.lit(""))
+    per_line = with_tokens(lines.withColumn("text", strip_one_cr(F.col("line"))))
+    reason = F.when(is_data, malformed_reason(text, F.col("tokens")))
+    return per_line.groupBy("file_name").agg(
         F.min("extract_date").alias("extract_date"),
         F.min("arrived_at").alias("arrived_at"),
         F.coalesce(

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from lakestage.functions.csvline import (
     has_open_quote,
     is_integer_text,
-    parse_fields,
     parse_integer,
+    split_fields,
     strip_one_cr,
+    token_value,
 )
 from lakestage.schemas import INTEGER_COLUMNS, REGISTRATION_COLUMNS, REGISTRATION_FIELDS
 
@@ -27,25 +28,38 @@ FIELD_COUNT = len(REGISTRATION_COLUMNS)
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines after each file's header that are not empty once one trailing
     carriage return is removed; adds ``text`` (the line without it) and
-    ``fields`` (parsed values)."""
+    ``tokens`` (its raw fields, split once).
+
+    The split goes through a one-row generator: later filters on parse
+    results (such as a malformed-line test) then read the tokens computed
+    here instead of having the split inlined, and repeated, inside them.
+    """
     text = strip_one_cr(F.col("line"))
-    return (
-        lines.filter(F.col("line_no") > 1)
-        .withColumn("text", text)
-        .filter(F.col("text") != F.lit(""))
-        .withColumn("fields", parse_fields(F.col("text")))
-    )
+    kept = lines.filter(F.col("line_no") > 1).withColumn("text", text).filter(F.col("text") != F.lit(""))
+    return with_tokens(kept)
+
+
+def with_tokens(df: DataFrame) -> DataFrame:
+    """Add ``tokens``, the raw fields of column ``text``, computed once per row."""
+    others = [c for c in df.columns if c != "text"]
+    parsed = F.struct(F.col("text").alias("text"), split_fields(F.col("text")).alias("tokens"))
+    return df.select(*others, F.inline(F.array(parsed)))
+
+
+def field(tokens: Column, pos: int) -> Column:
+    """Value of the field at 0-based ``pos``; null when the line is shorter."""
+    return token_value(F.get(tokens, pos))
 
 
-def bind_fields(fields: Column) -> list[Column]:
-    """The 16 raw columns from a field array, bound by position.
+def bind_fields(tokens: Column) -> list[Column]:
+    """The 16 raw columns from a line's tokens, bound by position.
 
     Missing fields are null and extra fields are ignored; numeric columns take
     a field only when it is an optional minus and digits within range.
     """
     out = []
     for pos, (name, _dtype) in enumerate(REGISTRATION_FIELDS):
-        value = F.get(fields, pos)
+        value = field(tokens, pos)
         if name in INTEGER_COLUMNS:
             value = parse_integer(value, INTEGER_COLUMNS[name])
         out.append(value.alias(name))
@@ -56,20 +70,20 @@ def parse_registrations(lines: DataFrame, tags: list[str] | None = None) -> Data
     """One raw registration row per data line, optionally keeping line tags."""
     parsed = data_lines(lines)
     keep = [F.col(t) for t in (tags or [])]
-    return parsed.select(*keep, *bind_fields(F.col("fields")))
+    return parsed.select(*keep, *bind_fields(F.col("tokens")))
 
 
-def malformed_reason(text: Column, fields: Column) -> Column:
+def malformed_reason(text: Column, tokens: Column) -> Column:
     """First reason a data line does not parse cleanly, or null when it does."""
     bad_number = F.lit(False)
     for pos, name in enumerate(REGISTRATION_COLUMNS):
         if name in INTEGER_COLUMNS:
-            value = F.get(fields, pos)
+            value = field(tokens, pos)
             broken = (value != F.lit("")) & ~is_integer_text(value, INTEGER_COLUMNS[name])
             bad_number = bad_number | F.coalesce(broken, F.lit(False))
     return (
-        F.when(has_open_quote(text), F.lit("unterminated_quote"))
-        .when(F.size(fields) != FIELD_COUNT, F.lit("field_count"))
+        F.when(has_open_quote(tokens), F.lit("unterminated_quote"))
+        .when(F.size(tokens) != FIELD_COUNT, F.lit("field_count"))
         .when(bad_number, F.lit("bad_number"))
     )
 
@@ -77,7 +91,7 @@ def malformed_reason(text: Column, fields: Column) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their parse status: ``reason`` is null for clean lines."""
     parsed = data_lines(lines)
-    return parsed.withColumn("reason", malformed_reason(F.col("text"), F.col("fields")))
+    return parsed.withColumn("reason", malformed_reason(F.col("text"), F.col("tokens")))
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
@@ -92,4 +106,4 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
 def clean_registrations_from_lines(lines: DataFrame) -> DataFrame:
     """Registrations of the data lines that parse cleanly (nothing lost to nulls)."""
     classified = classify_lines(lines).filter(F.col("reason").isNull())
-    return classified.select(*bind_fields(F.col("fields")))
+    return classified.select(*bind_fields(F.col("tokens")))
