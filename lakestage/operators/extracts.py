@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakestage.functions.csvline import strip_one_cr
 from lakestage.functions.text import upper_text
+from lakestage.operators.sequences import with_predecessor
 from lakestage.schemas import REGISTRATION_COLUMNS
 from lakestage.sources.extracts import (
     LINE_TAGS,
@@ -116,22 +117,24 @@ def latest_records(lines: DataFrame) -> DataFrame:
 
 
 def address_changes(lines: DataFrame) -> DataFrame:
-    """Consecutive records of one vehicle whose cleaned state or city differ."""
+    """Consecutive records of one vehicle whose cleaned state or city differ.
+
+    Each record is paired with the vehicle's previous record in extract
+    order by :func:`lakestage.operators.sequences.with_predecessor`, which
+    never gathers one vehicle's records in a single task.
+    """
     records = parsed_records(lines).select(
         "dol_vehicle_id", *RECORD_ORDER,
         upper_text("state").alias("state"), upper_text("city").alias("city"),
     )
-    w = Window.partitionBy("dol_vehicle_id").orderBy(*RECORD_ORDER)
-    paired = records.select(
+    paired = with_predecessor(records, "dol_vehicle_id", RECORD_ORDER, ["state", "city"])
+    moved = (~F.col("prev_state").eqNullSafe(F.col("state"))) | (~F.col("prev_city").eqNullSafe(F.col("city")))
+    return paired.filter(F.col("prev_line_no").isNotNull() & moved).select(
         "dol_vehicle_id",
-        F.lag("extract_date").over(w).alias("from_extract"),
-        F.col("extract_date").alias("to_extract"),
-        F.lag("state").over(w).alias("old_state"), F.col("state").alias("new_state"),
-        F.lag("city").over(w).alias("old_city"), F.col("city").alias("new_city"),
-        F.lag("line_no").over(w).alias("_prev"),
+        F.col("prev_extract_date").alias("from_extract"), F.col("extract_date").alias("to_extract"),
+        F.col("prev_state").alias("old_state"), F.col("state").alias("new_state"),
+        F.col("prev_city").alias("old_city"), F.col("city").alias("new_city"),
     )
-    moved = ~F.col("old_state").eqNullSafe(F.col("new_state")) | ~F.col("old_city").eqNullSafe(F.col("new_city"))
-    return paired.filter(F.col("_prev").isNotNull() & moved).drop("_prev")
 
 
 def data_line_ids(lines: DataFrame) -> DataFrame:
