@@ -3,6 +3,7 @@
 from lakestage.functions.csvline import parse_fields, parse_integer, strip_one_cr
 from lakestage.functions.geo import grid_cell, point_lat, point_lon
 from lakestage.functions.text import (
+    cast_int,
     cast_string,
     is_battery_label,
     is_blank,
@@ -12,6 +13,7 @@ from lakestage.functions.text import (
 )
 
 __all__ = [
+    "cast_int",
     "cast_string",
     "grid_cell",
     "is_battery_label",

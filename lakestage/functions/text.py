@@ -21,6 +21,11 @@ def cast_string(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("string")
 
 
+def cast_int(c: Column | str) -> Column:
+    """32-bit integer of a number or numeric text; null when it does not fit or parse."""
+    return (F.col(c) if isinstance(c, str) else c).try_cast("int")
+
+
 def is_blank(c: Column | str) -> Column:
     """True for non-null text that is empty once outer U+0020 spaces are removed."""
     return trim_text(c) == F.lit("")

@@ -30,11 +30,17 @@ def top_overall(counts: DataFrame, k: int, value: str = "vehicles") -> DataFrame
     The rank of a count equals one plus the rows above it, so it is computed
     over the distinct count values (few) and joined back, rather than by a
     window over every group in one task.
+    At most ``k`` count values can rank within ``k``, so the broadcast side
+    has at most ``k`` rows.  The result also carries ``_total``, the sum of
+    ``value`` over all rows, for shares.
     """
     levels = counts.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
     ranks = levels.select(
-        value, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias("rank")
+        value,
+        (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias("rank"),
+        F.sum(F.col(value) * F.col("_n")).over(everything).alias("_total"),
     ).filter(F.col("rank") <= k)
     return counts.join(F.broadcast(ranks), value)
 
@@ -56,19 +62,6 @@ def top_vin_prefixes(registrations: DataFrame, k: int = 10) -> DataFrame:
         F.col("vin").isNotNull() & (F.col("vin") != F.lit(""))
     )
     counts = count_by(counted, ["vin"], "rows")
-    top = top_overall(counts, k, "rows")
-    return with_total(top, counts.agg(F.sum("rows").alias("_total"))).select(
+    return top_overall(counts, k, "rows").select(
         "vin", "rows", (F.col("rows") / F.col("_total")).alias("share"), "rank"
     )
-
-
-def with_total(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``df``.
-
-    An equi-join on a constant key against the broadcast single row: a hash
-    join, not a cartesian product.
-    """
-    key = "_one"
-    return df.withColumn(key, F.lit(1)).join(
-        F.broadcast(one_row.withColumn(key, F.lit(1))), key
-    ).drop(key)

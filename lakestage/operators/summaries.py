@@ -25,6 +25,21 @@ def group_count_avg(
     )
 
 
+def group_count(df: DataFrame, keys: list[str | Column], name: str = "total_vehicles") -> DataFrame:
+    """Rows per group (not distinct values); null keys form groups."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def group_avg(df: DataFrame, keys: list[str | Column], column: str, name: str) -> DataFrame:
+    """Unrounded mean of ``column`` per group."""
+    return df.groupBy(*keys).agg(F.avg(column).alias(name))
+
+
+def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
+    """One row holding the number of rows (partial counts per task, then a sum)."""
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
 def vehicle_summary(curated: DataFrame) -> DataFrame:
     """Vehicles and mean electric range per state, type label and model year."""
     return group_count_avg(curated, SUMMARY_KEYS).select(*SUMMARY_COLUMNS)

@@ -11,6 +11,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def scan_table(spark: SparkSession, table: str) -> DataFrame:
+    """A catalog table of any storage (delimited text, Avro, Parquet).
+
+    The table's own definition supplies the schema and reader options; for a
+    partitioned table the partition column comes last and filters on it
+    prune folders.
+    """
+    return spark.table(table)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType, header: bool = True, sep: str = ","
 ) -> DataFrame:
