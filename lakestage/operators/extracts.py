@@ -137,6 +137,19 @@ def address_changes(lines: DataFrame) -> DataFrame:
     )
 
 
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """Data lines whose text occurs more than once in the same delivered file,
+    with the number of copies and the first line number."""
+    text = strip_one_cr(F.col("line"))
+    body = lines.filter(F.col("line_no") > 1).select("file_name", "line_no", text.alias("text"))
+    return (
+        body.filter(F.col("text") != F.lit(""))
+        .groupBy("file_name", "text")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no"))
+        .filter(F.col("copies") > 1)
+    )
+
+
 def data_line_ids(lines: DataFrame) -> DataFrame:
     """Vehicle ids of the parsed data lines (nulls kept for the caller to drop)."""
     return parse_registrations(lines).select("dol_vehicle_id")

@@ -111,3 +111,22 @@ def summary_changes(new: DataFrame, stored: DataFrame, rel_tol: float = 1e-9) ->
         *[F.coalesce(F.col(f"n_{k}"), F.col(f"o_{k}")).alias(k) for k in SUMMARY_KEYS],
         change.alias("change"), "old_total", "new_total", "old_avg", "new_avg",
     ).filter(F.col("change").isNotNull())
+
+
+def summary_year_drift(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per model year: vehicles and groups in the stored and the new summary.
+
+    Both sides are reduced to one row per year before the join.
+    """
+    def per_year(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy("model_year").agg(
+            F.sum("total_vehicles").cast("bigint").alias(f"{prefix}_vehicles"),
+            F.count(F.lit(1)).alias(f"{prefix}_groups"),
+        )
+
+    joined = full_outer_by_year([per_year(stored, "stored"), per_year(new, "new")])
+    filled = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+              for c in ("stored_vehicles", "stored_groups", "new_vehicles", "new_groups")]
+    return joined.select("model_year", *filled).withColumn(
+        "vehicle_change", F.col("new_vehicles") - F.col("stored_vehicles")
+    )

@@ -105,3 +105,23 @@ def layer_locations(log: DataFrame) -> DataFrame:
         "run_id", "layer", valid.alias("valid"),
         F.when(valid, database).alias("database"), F.when(valid, location).alias("location"),
     )
+
+
+def stage_timings(log: DataFrame) -> DataFrame:
+    """Per stage: attempts, failures, stopped attempts, and the median and
+    longest run time in seconds of finished attempts.  Repeated log rows
+    count once."""
+    rows = log.dropDuplicates().select(
+        stage_label(F.col("stage")).alias("stage"), "outcome",
+        F.col("finished_at").isNull().alias("stopped"),
+        (F.unix_micros(F.col("finished_at").cast("timestamp"))
+         - F.unix_micros(F.col("started_at").cast("timestamp"))).alias("_us"),
+    ).filter(F.col("stage").isin(*STAGE_ORDER))
+    seconds = F.col("_us") / F.lit(1e6)
+    return rows.groupBy("stage").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("outcome") == F.lit("failed")).alias("failures"),
+        F.count_if("stopped").alias("stopped"),
+        F.median(seconds).alias("median_seconds"),
+        F.max(seconds).alias("max_seconds"),
+    )

@@ -42,3 +42,13 @@ def stage_restart_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layer_location_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Database names and locations of each run's layers, unsafe names rejected."""
     return runs.layer_locations(read_table(spark, tables_dir, STAGE_LOG))
+
+
+def stage_attempt_timings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts, failures, stops and run times per stage, from the stage log."""
+    return runs.stage_timings(read_table(spark, tables_dir, STAGE_LOG))
+
+
+def extract_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines repeated within one delivered file, before they reach the raw table."""
+    return extracts.repeated_lines(read_table(spark, tables_dir, LINES))

@@ -189,3 +189,10 @@ def registration_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> D
     """Up to ten complete registration rows, as stored."""
     return registrations(spark, tables_dir).limit(n)
 
+
+
+def summary_year_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model year, stored against freshly computed vehicles and groups."""
+    return reconciliation.summary_year_drift(
+        vehicle_summary(spark, tables_dir), read_table(spark, tables_dir, STORED_SUMMARY)
+    )
