@@ -40,7 +40,8 @@ V14,East,Cedar,OR,97001,2022,Core,Three,BEV,Yes,70,9,14
 
 @pytest.fixture()
 def cfg(spark):
-    return new_deployment(spark, "test")
+    # Its own environment prefix keeps these tables out of other deployments' namespaces.
+    return new_deployment(spark, "test", env="scenario")
 
 
 def test_edge_case_csv(spark, scratch):
