@@ -14,6 +14,7 @@ from lakestage.sources.extracts import (
     data_lines,
     malformed_reason,
     parse_registrations,
+    spread,
     with_tokens,
 )
 
@@ -32,7 +33,7 @@ def file_manifest(lines: DataFrame) -> DataFrame:
     body = F.col("line_no") > 1
     is_data = body & (text != F.lit(""))
     is_blank = body & (text == F.lit(""))
-    per_line = with_tokens(lines.withColumn("text", strip_one_cr(F.col("line"))))
+    per_line = with_tokens(spread(lines.withColumn("text", strip_one_cr(F.col("line")))))
     reason = F.when(is_data, malformed_reason(text, F.col("tokens")))
     return per_line.groupBy("file_name").agg(
         F.min("extract_date").alias("extract_date"),

@@ -36,7 +36,23 @@ def data_lines(lines: DataFrame) -> DataFrame:
     """
     text = strip_one_cr(F.col("line"))
     kept = lines.filter(F.col("line_no") > 1).withColumn("text", text).filter(F.col("text") != F.lit(""))
-    return with_tokens(kept)
+    return with_tokens(spread(kept))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute rows over all cores when the input arrives in fewer splits.
+
+    Parsing is CPU-bound.  An input held in one large Parquet row group, or
+    one unsplittable compressed file, scans as a single task and would parse
+    on one core; then a round-robin exchange spreads it.  Inputs that already
+    scan in at least as many splits as there are cores are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def with_tokens(df: DataFrame) -> DataFrame:
