@@ -150,3 +150,11 @@ def test_staged_load_resumes_after_a_failure(spark, sf01, cfg):
     again = run_pipeline(spark, cfg, lines, fixed)
     assert len(again) == 6
     assert_same_rows([tuple(r) for r in stages.summary_frame(spark, cfg).collect()], summary)
+
+
+def test_document_export_needs_its_connector(spark):
+    from lakestage.sinks.exports import ConnectorMissing, export_documents
+
+    df = spark.createDataFrame([("WA", 1)], "state string, n int")
+    with pytest.raises(ConnectorMissing):
+        export_documents(df, "gold", database="medallion", uri="mongodb://localhost:1", fmt="mongodb")
