@@ -39,7 +39,12 @@ from lakestage.schemas import (
 )
 from lakestage.sinks.tables import refresh_partitioned, write_by_name
 from lakestage.sources.extracts import clean_registrations_from_lines, quarantined_lines
-from lakestage.sources.files import read_csv_inferred, read_partitioned_parquet, read_table
+from lakestage.sources.files import (
+    read_csv_inferred,
+    read_delimited_export,
+    read_partitioned_parquet,
+    read_table,
+)
 
 REGISTRATIONS = "ev_registrations"
 LINES = "ev_csv_lines"
@@ -142,10 +147,7 @@ def _export(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[LayerCo
 def summary_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary exported as one named CSV file, read back under its schema."""
     _, path = _export(spark, tables_dir, "export")
-    return (
-        spark.read.schema(SUMMARY_SCHEMA).option("header", "true")
-        .option("quote", '"').option("escape", '"').csv(path)
-    )
+    return read_delimited_export(spark, path, SUMMARY_SCHEMA)
 
 
 def csv_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:

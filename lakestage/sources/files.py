@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -60,3 +61,22 @@ def read_partitioned_parquet(spark: SparkSession, location: str, schema: T.Struc
     partition column prune folders before any file is opened.
     """
     return spark.read.schema(schema).option("basePath", location).parquet(location)
+
+
+def read_delimited_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of delimited files written with a header, bound by position to ``schema``.
+
+    Unlike the CSV reader, a quoted empty field reads as the empty string and
+    only an unquoted empty field as null, so text survives a round trip
+    exactly.  Each file is read whole (one row per file) and split into
+    lines, which suits exports of bounded size such as a summary.
+    """
+    from lakestage.functions.csvline import parse_fields, strip_one_cr
+
+    files = spark.read.text(path, wholetext=True)
+    lines = files.select(F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"))
+    body = lines.filter((F.col("pos") > 0) & (strip_one_cr(F.col("line")) != F.lit("")))
+    fields = parse_fields(strip_one_cr(F.col("line")))
+    return body.select(*[
+        F.get(fields, i).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)
+    ])
