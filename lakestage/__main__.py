@@ -40,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
         sp.add_argument("--documents-format", default="mongodb")
         sp.add_argument("--documents-uri")
         sp.add_argument("--documents-database")
-        sp.add_argument("--documents-collection", default="gold")
+        sp.add_argument("--documents-collection", default="vehicle_summary")
         sp.add_argument("--csv-folder")
         sp.add_argument("--csv-file-name", default=stages.EXPORT_FILE)
         sp.add_argument("--verbose", action="store_true")

@@ -161,7 +161,7 @@ def summary_document_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported CSV loaded as a document collection (JSON Lines here),
     read back as rows."""
     cfg, path = _export(spark, tables_dir, "documents")
-    collection = f"{cfg.root}/documents/gold"
+    collection = f"{cfg.root}/documents/vehicle_summary"
     stages.export_summary_documents(spark, path, collection, fmt="json")
     from lakestage.sinks.exports import read_documents
 
@@ -171,7 +171,7 @@ def summary_document_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _staged(spark: SparkSession, tables_dir: str, purpose: str) -> LayerConfig:
     cfg = new_deployment(spark, purpose)
     restore_summary(spark, cfg, read_table(spark, tables_dir, STORED_SUMMARY))
-    settings = PipelineSettings(documents_collection=f"{cfg.root}/documents/gold", documents_format="json")
+    settings = PipelineSettings(documents_collection=f"{cfg.root}/documents/vehicle_summary", documents_format="json")
     run_pipeline(spark, cfg, read_table(spark, tables_dir, LINES), settings)
     return cfg
 

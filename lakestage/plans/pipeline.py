@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from lakestage.catalog.layers import LayerConfig
 from lakestage.operators.runs import STAGE_ORDER, restart_plan
 from lakestage.plans.stages import (
+    EXPORT_FILE,
+    SUMMARY_TABLE,
     VEHICLE_TABLE,
     StageResult,
     export_folder,
@@ -54,7 +56,7 @@ class PipelineSettings:
     documents_database: str | None = None
     documents_uri: str | None = None
     csv_folder: str | None = None
-    csv_file_name: str = "gold.csv"
+    csv_file_name: str = EXPORT_FILE
     schema_file: str | None = None
 
 
@@ -103,7 +105,7 @@ def run_pipeline(
         "curated": lambda: load_curated(spark, cfg, landing, verbose=verbose),
         "functional": lambda: load_summary(spark, cfg, curated, verbose=verbose),
         "export_csv": lambda: export_summary_csv(
-            spark, cfg, f"{ns('functional')}.vehicle_resumen_estatal", csv_folder, settings.csv_file_name),
+            spark, cfg, f"{ns('functional')}.{SUMMARY_TABLE}", csv_folder, settings.csv_file_name),
         "export_documents": lambda: export_summary_documents(
             spark, csv_path, settings.documents_collection, settings.documents_format,
             settings.documents_database, settings.documents_uri, verbose=verbose),

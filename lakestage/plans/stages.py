@@ -183,10 +183,10 @@ def summary_frame(spark: SparkSession, cfg: LayerConfig) -> DataFrame:
 
 def export_folder(cfg: LayerConfig) -> str:
     """The one configured location the CSV export writes and the document load reads."""
-    return f"{cfg.root}/gold/{SUMMARY_TABLE}"
+    return f"{cfg.root}/exports/{SUMMARY_TABLE}"
 
 
-EXPORT_FILE = "gold.csv"
+EXPORT_FILE = "vehicle_summary.csv"
 
 
 def export_summary_csv(

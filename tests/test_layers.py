@@ -157,7 +157,7 @@ def test_document_export_needs_its_connector(spark):
 
     df = spark.createDataFrame([("WA", 1)], "state string, n int")
     with pytest.raises(ConnectorMissing):
-        export_documents(df, "gold", database="medallion", uri="mongodb://localhost:1", fmt="mongodb")
+        export_documents(df, "vehicle_summary", database="registry", uri="mongodb://localhost:1", fmt="mongodb")
 
 
 def test_export_keeps_blank_text_apart_from_null(spark, scratch):
@@ -168,7 +168,7 @@ def test_export_keeps_blank_text_apart_from_null(spark, scratch):
     # Made-up summary rows with awkward text in the key columns.
     rows = [("", "a,b", 1, 2.5, 2020), (None, 'q"t', 2, 0.1, 2021), (" WA", None, 3, 1e-7, 2022)]
     df = spark.createDataFrame(rows, SUMMARY_SCHEMA)
-    path = export_csv(df, os.path.join(scratch, "out"), "gold.csv")
-    assert path.endswith("/gold.csv")
+    path = export_csv(df, os.path.join(scratch, "out"), "vehicle_summary.csv")
+    assert path.endswith("/vehicle_summary.csv")
     back = read_delimited_export(spark, path, SUMMARY_SCHEMA)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
