@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakestage.catalog.layers import (
+    LAYERS,
     LayerConfig,
     create_layer,
     define_parquet_table,
@@ -185,8 +186,7 @@ def staged_load_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layer_table_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tables of the four layer namespaces after a complete staged load."""
     cfg = _staged(spark, tables_dir, "staged-tables")
-    frames = [list_tables(spark, cfg.namespace(layer)) for layer in
-              ("workload", "landing", "curated", "functional")]
+    frames = [list_tables(spark, cfg.namespace(layer)) for layer in LAYERS]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
