@@ -70,7 +70,8 @@ def raw_layer_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_layer_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registrations copied into the Avro landing table, read back."""
     cfg = new_deployment(spark, "landing")
-    result = stages.load_landing(spark, cfg, read_table(spark, tables_dir, REGISTRATIONS))
+    schema_file = stages.publish_record_schema(spark, cfg)
+    result = stages.load_landing(spark, cfg, read_table(spark, tables_dir, REGISTRATIONS), schema_file)
     return spark.table(result.table)
 
 
@@ -172,7 +173,8 @@ def summary_document_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _staged(spark: SparkSession, tables_dir: str, purpose: str) -> LayerConfig:
     cfg = new_deployment(spark, purpose)
     restore_summary(spark, cfg, read_table(spark, tables_dir, STORED_SUMMARY))
-    settings = PipelineSettings(documents_collection=f"{cfg.root}/documents/vehicle_summary", documents_format="json")
+    settings = PipelineSettings(documents_collection=f"{cfg.root}/documents/vehicle_summary",
+                                documents_format="json", schema_file=stages.publish_record_schema(spark, cfg))
     run_pipeline(spark, cfg, read_table(spark, tables_dir, LINES), settings)
     return cfg
 

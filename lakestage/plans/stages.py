@@ -38,7 +38,7 @@ from lakestage.schemas import (
     avro_record_schema,
 )
 from lakestage.sinks.exports import export_csv, export_documents
-from lakestage.sinks.files import read_text_file
+from lakestage.sinks.files import read_text_file, write_text_file
 from lakestage.sinks.tables import (
     overwrite_avro,
     overwrite_partitions,
@@ -97,6 +97,14 @@ def load_raw(spark: SparkSession, cfg: LayerConfig, lines: DataFrame, verbose: b
     return StageResult("workload", table, rows)
 
 
+def publish_record_schema(spark: SparkSession, cfg: LayerConfig) -> str:
+    """Write the landing record schema (``.avsc``) under the deployment root
+    and return its path, for stages and tools that read the schema file."""
+    path = f"{cfg.root}/schema/{VEHICLE_TABLE}.avsc"
+    write_text_file(spark, path, avro_record_schema())
+    return path
+
+
 def load_landing(
     spark: SparkSession, cfg: LayerConfig, source: str | DataFrame,
     schema_file: str | None = None, verbose: bool = False,
