@@ -27,20 +27,16 @@ def top_per_group(counts: DataFrame, group: str, k: int, value: str = "vehicles"
 def top_overall(counts: DataFrame, k: int, value: str = "vehicles") -> DataFrame:
     """Rows ranked 1 + (number of rows with a strictly larger value), rank <= k.
 
-    The rank of a count equals one plus the rows above it, so it is computed
-    over the distinct count values (few) and joined back, rather than by a
-    window over every group in one task.
-    At most ``k`` count values can rank within ``k``, so the broadcast side
-    has at most ``k`` rows.  The result also carries ``_total``, the sum of
-    ``value`` over all rows, for shares.
+    Only the k largest distinct values can rank within k.  They are found
+    with ``orderBy().limit(k)``, which keeps a top-k per partition and merges
+    those, so no task sorts all groups; ranks are then computed over those k
+    rows and broadcast back to the groups.
     """
     levels = counts.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    top_levels = levels.orderBy(F.col(value).desc()).limit(k)
     above = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    ranks = levels.select(
-        value,
-        (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias("rank"),
-        F.sum(F.col(value) * F.col("_n")).over(everything).alias("_total"),
+    ranks = top_levels.select(
+        value, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias("rank"),
     ).filter(F.col("rank") <= k)
     return counts.join(F.broadcast(ranks), value)
 
@@ -62,6 +58,7 @@ def top_vin_prefixes(registrations: DataFrame, k: int = 10) -> DataFrame:
         F.col("vin").isNotNull() & (F.col("vin") != F.lit(""))
     )
     counts = count_by(counted, ["vin"], "rows")
+    total = counted.agg(F.count(F.lit(1))).scalar()
     return top_overall(counts, k, "rows").select(
-        "vin", "rows", (F.col("rows") / F.col("_total")).alias("share"), "rank"
+        "vin", "rows", (F.col("rows") / total).alias("share"), "rank"
     )

@@ -8,7 +8,7 @@ salting is needed for sums, counts and means.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.functions.text import trim_text
@@ -108,14 +108,12 @@ def postal_summary(curated: DataFrame) -> DataFrame:
 def state_totals(curated: DataFrame) -> DataFrame:
     """Vehicles, mean range and share of all kept vehicles per state.
 
-    The share divides by a total taken over the already aggregated rows (one
-    per state), so the un-partitioned window sees only a few dozen rows.
+    The share divides by the number of kept rows, a scalar subquery (partial
+    counts per task, summed in one).
     """
     per_state = group_count_avg(curated, ["state"])
-    everyone = Window.partitionBy()
-    return per_state.withColumn(
-        "share", F.col("total_vehicles") / F.sum("total_vehicles").over(everyone)
-    )
+    total = curated.agg(F.count(F.lit(1))).scalar()
+    return per_state.withColumn("share", F.col("total_vehicles") / total)
 
 
 def rollup_summary(curated: DataFrame) -> DataFrame:
