@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# log2 of the sketch's register count: 2^12 registers give a relative
-# standard error of about 1.6%; 2^14 about 0.8%.
-GROUP_SKETCH_LG_K = 12
-TOTAL_SKETCH_LG_K = 14
+# log2 of the sketch's register count: 2^14 registers give a relative
+# standard error of about 0.8% (a 5% bound is about six standard errors),
+# 2^16 about 0.4% (a 2% bound is about five).  Sketches stay a few kilobytes.
+GROUP_SKETCH_LG_K = 14
+TOTAL_SKETCH_LG_K = 16
 
 
 def approx_distinct_by(
