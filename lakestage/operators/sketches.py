@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # log2 of the sketch's register count: 2^14 registers give a relative
 # standard error of about 0.8% (a 5% bound is about six standard errors),
-# 2^16 about 0.4% (a 2% bound is about five).  Sketches stay a few kilobytes.
+# 2^16 about 0.4% (a 2% bound is about five).  A sketch stays under 64 KB.
 GROUP_SKETCH_LG_K = 14
 TOTAL_SKETCH_LG_K = 16
 
