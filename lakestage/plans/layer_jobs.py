@@ -276,13 +276,20 @@ def merge_by_vehicle_id(target: DataFrame, source: DataFrame) -> DataFrame:
     """Curated rows after an upsert keyed by ``dol_vehicle_id`` (text).
 
     Target rows whose id is null or absent from the source are kept with
-    their repeats; every source row is added.  The anti-join shuffles both
-    sides on the id (or broadcasts the source when adaptive execution finds it
-    small); a skewed id in the target is split by adaptive skew handling.
+    their repeats; every source row is added.  Null-id rows bypass the join
+    (they are always kept, and would otherwise all hash to one partition);
+    the rest are anti-joined on the id, with adaptive execution splitting a
+    skewed id or broadcasting a small source.
     """
-    source_ids = source.select("dol_vehicle_id").filter(F.col("dol_vehicle_id").isNotNull())
-    kept = target.join(source_ids, "dol_vehicle_id", "left_anti")
-    return kept.select(*CURATED_COLUMNS).unionByName(source.select(*CURATED_COLUMNS))
+    key = F.col("dol_vehicle_id")
+    source_ids = source.select("dol_vehicle_id").filter(key.isNotNull())
+    without_id = target.filter(key.isNull())
+    unmatched = target.filter(key.isNotNull()).join(source_ids, "dol_vehicle_id", "left_anti")
+    return (
+        without_id.select(*CURATED_COLUMNS)
+        .unionByName(unmatched.select(*CURATED_COLUMNS))
+        .unionByName(source.select(*CURATED_COLUMNS))
+    )
 
 
 def upsert_curated(spark: SparkSession, cfg: LayerConfig, records: DataFrame) -> int:
