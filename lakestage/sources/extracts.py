@@ -47,7 +47,7 @@ def spread(df: DataFrame) -> DataFrame:
     on one core; then a round-robin exchange spreads it.  Inputs that already
     scan in at least as many splits as there are cores are left alone.
     """
-    if df.isStreaming:
+    if df.isStreaming or _has_exchange(df):
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -55,6 +55,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _has_exchange(df: DataFrame) -> bool:
+    """True when the physical plan already shuffles.  Such a frame is left
+    alone: its partitions are set by the shuffle, and asking an adaptive plan
+    for them would run the shuffle stages ahead of time."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "Exchange" in plan or "AdaptiveSparkPlan" in plan
+
+
 def with_tokens(df: DataFrame) -> DataFrame:
     """Add ``tokens``, the raw fields of column ``text``, computed once per row."""
     others = [c for c in df.columns if c != "text"]
