@@ -10,6 +10,7 @@ failing stage stops the run and leaves earlier tables as they are.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -31,7 +32,7 @@ from lakestage.plans.stages import (
     load_raw,
     load_summary,
 )
-from lakestage.sinks.files import exists
+from lakestage.sinks.files import exists, write_text_file
 
 LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -65,14 +66,27 @@ def log_location(cfg: LayerConfig) -> str:
 
 
 def read_log(spark: SparkSession, cfg: LayerConfig) -> DataFrame:
+    """Every logged attempt of the deployment, one row per attempt record."""
     path = log_location(cfg)
     if not exists(spark, path):
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    return spark.read.schema(LOG_SCHEMA).json(path)
 
 
 def _append_log(spark: SparkSession, cfg: LayerConfig, row: tuple) -> None:
-    spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_location(cfg))
+    """Record one attempt as its own small JSON file.
+
+    The record is written when the attempt starts (no finish time, no
+    outcome) and replaced when it ends, so a run killed mid-stage leaves a
+    stopped attempt on storage.  Writing through the file system avoids a
+    Spark job per log line.
+    """
+    record = dict(zip(LOG_SCHEMA.fieldNames(), row))
+    for key in ("started_at", "finished_at"):
+        if record[key] is not None:
+            record[key] = record[key].isoformat()
+    name = f"{record['run_id']:012d}-{record['stage']}-{record['attempt']:04d}.json"
+    write_text_file(spark, f"{log_location(cfg)}/{name}", json.dumps(record) + "\n")
 
 
 def _now() -> dt.datetime:
@@ -81,6 +95,8 @@ def _now() -> dt.datetime:
 
 def _resume_point(spark: SparkSession, cfg: LayerConfig) -> tuple[int, int, int]:
     """(run id, index of the stage to start at, its next attempt number)."""
+    if not exists(spark, log_location(cfg)):
+        return 1, 0, 1
     log = read_log(spark, cfg)
     pending = restart_plan(log).orderBy("run_id", ascending=False).take(1)
     if pending:
@@ -117,6 +133,7 @@ def run_pipeline(
         this_attempt = attempt if idx == start else 1
         started = _now()
         base = (run_id, stage, this_attempt, cfg.env, cfg.username, cfg.base_path, started)
+        _append_log(spark, cfg, base + (None, None, None))
         try:
             result = steps[stage]()
         except Exception:

@@ -172,3 +172,22 @@ def test_export_keeps_blank_text_apart_from_null(spark, scratch):
     assert path.endswith("/vehicle_summary.csv")
     back = read_delimited_export(spark, path, SUMMARY_SCHEMA)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_stopped_attempt_is_resumed(spark, sf01):
+    import datetime as dt
+
+    from lakestage.plans.pipeline import PipelineSettings, _append_log, read_log, run_pipeline
+    from lakestage.sources.files import read_table
+
+    cfg = new_deployment(spark, "stopped", env="stopped")
+    lines = read_table(spark, sf01, "ev_csv_lines")
+    settings = PipelineSettings(documents_collection=f"{cfg.root}/docs", documents_format="json")
+    run_pipeline(spark, cfg, lines, settings)
+    # A later run whose first stage was killed before it finished.
+    started = dt.datetime(2030, 1, 1)
+    _append_log(spark, cfg, (2, "workload", 1, cfg.env, cfg.username, cfg.base_path, started, None, None, None))
+    results = run_pipeline(spark, cfg, lines, settings)
+    assert [r.stage for r in results][0] == "workload" and len(results) == 6
+    attempts = read_log(spark, cfg).filter("run_id = 2 AND stage = 'workload'").collect()
+    assert sorted((r.attempt, r.outcome) for r in attempts) == [(1, None), (2, "succeeded")]
