@@ -9,6 +9,8 @@ content if a later job redefines the same catalog names.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -302,8 +304,8 @@ def upsert_curated(spark: SparkSession, cfg: LayerConfig, records: DataFrame) ->
     """
     table = cfg.table("curated", stages.VEHICLE_TABLE)
     merged = merge_by_vehicle_id(stages.curated_frame(spark, cfg), curate(records))
-    staged_path = f"{cfg.root}/_merge_staging/{stages.VEHICLE_TABLE}"
-    merged.write.mode("overwrite").parquet(staged_path)
+    staged_path = f"{cfg.root}/_merge_staging/{stages.VEHICLE_TABLE}-{uuid.uuid4().hex}"
+    merged.write.mode("errorifexists").parquet(staged_path)
     return write_by_name(spark, spark.read.parquet(staged_path).hint("rebalance", "model_year"), table)
 
 
