@@ -138,6 +138,36 @@ def address_changes(lines: DataFrame) -> DataFrame:
     )
 
 
+def first_deliveries(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per vehicle id seen in the extracts: the first delivery holding it
+    (earliest arrival, then file name, then line number) and whether the
+    registry holds the id.
+
+    Extract records and registry ids are tagged and reduced in one
+    aggregation by id (partial aggregation, no join of two id sets).
+    """
+    records = parsed_records(lines).select(
+        "dol_vehicle_id", F.lit(2).alias("src"),
+        F.struct("arrived_at", "file_name", "line_no").alias("_order"),
+        F.struct("extract_date", "arrived_at", "file_name").alias("_first"),
+    )
+    known = registry.filter(F.col("dol_vehicle_id").isNotNull()).select(
+        "dol_vehicle_id", F.lit(1).alias("src"),
+        F.lit(None).cast(records.schema["_order"].dataType).alias("_order"),
+        F.lit(None).cast(records.schema["_first"].dataType).alias("_first"),
+    )
+    per_id = records.unionByName(known).groupBy("dol_vehicle_id").agg(
+        F.bit_or("src").alias("mask"), F.min_by("_first", "_order").alias("f")
+    )
+    return per_id.filter((F.col("mask").bitwiseAND(F.lit(2))) == 2).select(
+        "dol_vehicle_id",
+        F.col("f.extract_date").alias("first_extract_date"),
+        F.col("f.arrived_at").alias("first_arrived_at"),
+        F.col("f.file_name").alias("first_file_name"),
+        (F.col("mask").bitwiseAND(F.lit(1)) == 1).alias("in_registry"),
+    )
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Data lines whose text occurs more than once in the same delivered file,
     with the number of copies and the first line number."""

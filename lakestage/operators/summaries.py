@@ -99,6 +99,18 @@ def utility_summary(curated: DataFrame) -> DataFrame:
     return group_count_avg(exploded, ["utility"])
 
 
+def utility_share_by_state(curated: DataFrame) -> DataFrame:
+    """Vehicles per (state, single utility) and their share of the state's
+    kept vehicles; a vehicle served by several utilities counts for each."""
+    exploded = curated.select("state", F.explode(utility_names(F.col("electric_utility"))).alias("utility"))
+    counts = exploded.groupBy("state", "utility").agg(F.count(F.lit(1)).alias("vehicles"))
+    per_state = curated.groupBy("state").agg(F.count(F.lit(1)).alias("_state_vehicles"))
+    joined = counts.join(per_state, counts["state"].eqNullSafe(per_state["state"]))
+    return joined.select(
+        counts["state"], "utility", "vehicles", (F.col("vehicles") / F.col("_state_vehicles")).alias("share")
+    )
+
+
 def postal_summary(curated: DataFrame) -> DataFrame:
     """Vehicles and mean range per five-digit postal code (leading zeros kept)."""
     postal5 = F.substring(trim_text("postal_code"), 1, 5).alias("postal5")

@@ -52,3 +52,11 @@ def stage_attempt_timings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data lines repeated within one delivered file, before they reach the raw table."""
     return extracts.repeated_lines(read_table(spark, tables_dir, LINES))
+
+
+def vehicle_id_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First delivery of each vehicle id in the extracts, and whether the
+    registry already holds it."""
+    return extracts.first_deliveries(
+        read_table(spark, tables_dir, LINES), read_table(spark, tables_dir, "ev_registrations")
+    )

@@ -196,3 +196,8 @@ def summary_year_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconciliation.summary_year_drift(
         vehicle_summary(spark, tables_dir), read_table(spark, tables_dir, STORED_SUMMARY)
     )
+
+
+def utility_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each single electric utility among a state's kept vehicles."""
+    return summaries.utility_share_by_state(kept(spark, tables_dir))

@@ -131,3 +131,17 @@ def test_registry_extract_reconciliation(spark, odd, lines_pdf):
                 ("extract_only", len(extract - registry))]
     rows = reports.registry_extract_reconciliation(spark, odd).collect()
     assert_same_rows([tuple(r) for r in rows], expected)
+
+
+def test_vehicle_id_first_seen(spark, odd, lines_pdf):
+    registry = set(spark.read.parquet(f"{odd}/ev_registrations.parquet")
+                   .filter("dol_vehicle_id IS NOT NULL").toPandas().dol_vehicle_id.astype(int))
+    first = {}
+    for row, rec in _records(lines_pdf):
+        key = (row.arrived_at, row.file_name, row.line_no)
+        vid = rec["dol_vehicle_id"]
+        if vid not in first or key < first[vid][0]:
+            first[vid] = (key, row.extract_date, row.arrived_at, row.file_name)
+    expected = [(vid, d, a, f, vid in registry) for vid, (_, d, a, f) in first.items()]
+    got = extract_jobs.vehicle_id_first_seen(spark, odd).collect()
+    assert_same_rows([tuple(r) for r in got], expected)
