@@ -3,7 +3,9 @@
 A delivered file arrives as rows ``(file_name, line_no, line, extract_date,
 arrived_at)``.  Line 1 of each file is a header; the rest are comma-separated
 registrations bound to the 16 raw columns by position.  Parsing is a narrow,
-per-row projection (no shuffle): each executor parses the lines it scanned.
+per-row projection: each executor parses the lines it scanned, and the only
+exchange is a round-robin spread when the input scans in fewer splits than
+there are cores (see :func:`spread`).
 """
 
 from __future__ import annotations
