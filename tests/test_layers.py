@@ -107,6 +107,7 @@ def test_text_table_keeps_awkward_values(spark, cfg):
     fields = [("a", RAW_SCHEMA["vin"].dataType), ("b", RAW_SCHEMA["vin"].dataType),
               ("c", RAW_SCHEMA["vin"].dataType), ("d", RAW_SCHEMA["vin"].dataType)]
     define_text_table(spark, table, fields, cfg.table_location("scratch", "awkward"))
+    # Made-up values: outer spaces, empty text, null, a comma, a quote, a tab.
     rows = [(" a ", "", None, "x,y"), ('q"z', "   ", "\t", "")]
     write_by_name(spark, spark.createDataFrame(rows, "a string, b string, c string, d string")
                   .select("d", "c", "b", "a"), table)
