@@ -62,3 +62,29 @@ def test_quoted_text_round_trips(spark):
     df = spark.createDataFrame([(line,) for line, _ in rows], "line string")
     got = [r.f for r in df.select(parse_fields(F.col("line")).alias("f")).collect()]
     assert got == [fields for _, fields in rows]
+
+
+def test_arbitrary_text_round_trips(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    field = st.text(st.characters(blacklist_characters="\r\n", blacklist_categories=("Cs",)), max_size=12)
+    batch = st.lists(st.lists(field, min_size=1, max_size=18), min_size=100, max_size=200)
+
+    @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(batch)
+    def check(rows):
+        lines = []
+        for fields in rows:
+            buf = io.StringIO()
+            csv.writer(buf, quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(fields)
+            lines.append(buf.getvalue())
+        df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+        got = {r.i: r.f for r in df.select("i", parse_fields(F.col("line")).alias("f")).collect()}
+        for i, fields in enumerate(rows):
+            # An unquoted empty field reads as null; the writer leaves empty fields unquoted
+            # except a lone empty field, which it writes as "".
+            expected = [None if (v == "" and not (len(fields) == 1)) else v for v in fields]
+            assert got[i] == expected, (lines[i], got[i], fields)
+
+    check()
