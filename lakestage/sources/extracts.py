@@ -46,13 +46,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     Parsing is CPU-bound.  An input held in one large Parquet row group, or
     one unsplittable compressed file, scans as a single task and would parse
-    on one core; then a round-robin exchange spreads it.  Inputs that already
-    scan in at least as many splits as there are cores are left alone.
+    on one core; then a round-robin exchange spreads it.  The exchange moves
+    the whole input, so it is used only when at most a quarter of the cores
+    would otherwise work; inputs that scan in more splits are left alone.
     """
     if df.isStreaming or _has_exchange(df):
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * 4 <= cores:
         return df.repartition(cores)
     return df
 
