@@ -298,15 +298,41 @@ def upsert_curated(spark: SparkSession, cfg: LayerConfig, records: DataFrame) ->
     """Merge raw-layout records into the stored curated table by vehicle id.
 
     Records are curated first and those failing the quality rules are
-    ignored.  The merged rows depend on the table's current content, so they
-    are written to the deployment's work folder before the table is replaced;
-    that copy also cuts the lineage, so a lost executor recomputes from it.
+    ignored.  Only the model-year partitions the merge changes are rewritten:
+    the years of the incoming rows and of the stored rows they replace.  The
+    stored rows of those years are selected with a broadcast of the touched
+    years (at most one row per partition), so other years are neither read
+    nor written.  The merged rows depend on the table's current content, so
+    they are written to the deployment's work folder before the table is
+    changed; that copy also cuts the lineage.  When a touched year would end
+    up empty, the whole table is rewritten instead, because replacing
+    partitions cannot remove one.
     """
     table = cfg.table("curated", stages.VEHICLE_TABLE)
-    merged = merge_by_vehicle_id(stages.curated_frame(spark, cfg), curate(records))
-    staged_path = f"{cfg.root}/_merge_staging/{stages.VEHICLE_TABLE}-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(staged_path)
-    return write_by_name(spark, spark.read.parquet(staged_path).hint("rebalance", "model_year"), table)
+    location = cfg.table_location("curated", stages.VEHICLE_TABLE)
+    target = stages.curated_frame(spark, cfg)
+    source = curate(records)
+    ids = source.select("dol_vehicle_id").filter(F.col("dol_vehicle_id").isNotNull())
+    touched = (
+        target.join(ids, "dol_vehicle_id", "left_semi").select("model_year")
+        .union(source.select("model_year")).distinct()
+    )
+    touched_years = {r.model_year for r in touched.collect()}
+    affected = target.join(F.broadcast(touched), "model_year", "left_semi")
+    staging = f"{cfg.root}/_merge_staging/{stages.VEHICLE_TABLE}-{uuid.uuid4().hex}"
+    merge_by_vehicle_id(affected, source).write.mode("errorifexists").parquet(f"{staging}/touched")
+    merged = spark.read.parquet(f"{staging}/touched")
+    kept_years = {r.model_year for r in merged.select("model_year").distinct().collect()}
+    if touched_years <= kept_years:
+        define_parquet_table(spark, table, CURATED_FIELDS, ["model_year"], location,
+                             overwrite_mode="dynamic", replace=True)
+        return write_by_name(spark, merged.hint("rebalance", "model_year"), table)
+    untouched = target.filter(~F.col("model_year").isin(*touched_years)) if touched_years else target
+    untouched.write.mode("errorifexists").parquet(f"{staging}/untouched")
+    whole = spark.read.parquet(f"{staging}/untouched").unionByName(merged)
+    define_parquet_table(spark, table, CURATED_FIELDS, ["model_year"], location,
+                         overwrite_mode="static", replace=True)
+    return write_by_name(spark, whole.hint("rebalance", "model_year"), table)
 
 
 def curated_upsert_by_vehicle_id(spark: SparkSession, tables_dir: str) -> DataFrame:

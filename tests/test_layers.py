@@ -192,3 +192,35 @@ def test_stopped_attempt_is_resumed(spark, sf01):
     assert [r.stage for r in results][0] == "workload" and len(results) == 6
     attempts = read_log(spark, cfg).filter("run_id = 2 AND stage = 'workload'").collect()
     assert sorted((r.attempt, r.outcome) for r in attempts) == [(1, None), (2, "succeeded")]
+
+
+def _raw_rows(spark, rows):
+    base = {n: None for n, _ in REGISTRATION_FIELDS}
+    return spark.createDataFrame([Row(**dict(base, **r)) for r in rows], RAW_SCHEMA)
+
+
+def test_upsert_rewrites_only_touched_years(spark):
+    from lakestage.plans.layer_jobs import upsert_curated
+
+    cfg = new_deployment(spark, "upsert", env="upsert")
+    # Made-up vehicles: ids 1 and 2 in 2020, id 3 in 2021.
+    stored = [dict(vin="A", model_year=2020, electric_range=10, dol_vehicle_id=1),
+              dict(vin="B", model_year=2020, electric_range=20, dol_vehicle_id=2),
+              dict(vin="C", model_year=2021, electric_range=30, dol_vehicle_id=3)]
+    stages.load_curated(spark, cfg, _raw_rows(spark, stored))
+    before_2021 = sorted(spark.read.parquet(
+        cfg.table_location("curated", "electric_vehicle") + "/model_year=2021").inputFiles())
+
+    upsert_curated(spark, cfg, _raw_rows(spark, [dict(vin="B2", model_year=2020, electric_range=25, dol_vehicle_id=2)]))
+    rows = sorted((r.dol_vehicle_id, r.vin, r.model_year) for r in stages.curated_frame(spark, cfg).collect())
+    assert rows == [("1", "A", 2020), ("2", "B2", 2020), ("3", "C", 2021)]
+    after_2021 = sorted(spark.read.parquet(
+        cfg.table_location("curated", "electric_vehicle") + "/model_year=2021").inputFiles())
+    assert after_2021 == before_2021
+
+    # Vehicle 3 moves to 2022, leaving 2021 empty: that year must disappear.
+    upsert_curated(spark, cfg, _raw_rows(spark, [dict(vin="C", model_year=2022, electric_range=30, dol_vehicle_id=3)]))
+    rows = sorted((r.dol_vehicle_id, r.model_year) for r in stages.curated_frame(spark, cfg).collect())
+    assert rows == [("1", 2020), ("2", 2020), ("3", 2022)]
+    parts = {r.partition for r in spark.sql(f"SHOW PARTITIONS {cfg.table('curated', 'electric_vehicle')}").collect()}
+    assert parts == {"model_year=2020", "model_year=2022"}
