@@ -298,20 +298,38 @@ def upsert_curated(spark: SparkSession, cfg: LayerConfig, records: DataFrame) ->
     """Merge raw-layout records into the stored curated table by vehicle id.
 
     Records are curated first and those failing the quality rules are
-    ignored.  Only the model-year partitions the merge changes are rewritten:
-    the years of the incoming rows and of the stored rows they replace.  The
-    stored rows of those years are selected with a broadcast of the touched
-    years (at most one row per partition), so other years are neither read
-    nor written.  The merged rows depend on the table's current content, so
-    they are written to the deployment's work folder before the table is
-    changed; that copy also cuts the lineage.  When a touched year would end
-    up empty, the whole table is rewritten instead, because replacing
-    partitions cannot remove one.
+    ignored; the curated records are written to the deployment's work folder
+    once (this also cuts their lineage).  The merged rows depend on the
+    table's current content, so they are staged there too before the table
+    changes.
+
+    Only the model-year partitions the merge changes are rewritten: the years
+    of the incoming rows and of the stored rows they replace.  When the
+    incoming rows already span every stored year (read from the partition
+    listing, not the data), the whole table is merged and replaced in one
+    pass.  Otherwise the stored rows of the touched years are selected with a
+    broadcast of those years (at most one row per partition), so other years
+    are neither read nor written; if a touched year would end up empty, the
+    whole table is rewritten, because replacing partitions cannot remove one.
     """
     table = cfg.table("curated", stages.VEHICLE_TABLE)
     location = cfg.table_location("curated", stages.VEHICLE_TABLE)
+    staging = f"{cfg.root}/_merge_staging/{stages.VEHICLE_TABLE}-{uuid.uuid4().hex}"
+    curate(records).write.mode("errorifexists").parquet(f"{staging}/source")
+    source = spark.read.parquet(f"{staging}/source")
     target = stages.curated_frame(spark, cfg)
-    source = curate(records)
+    stored_years = {int(r.partition.split("=", 1)[1]) for r in list_partitions(spark, table).collect()}
+    source_years = {r.model_year for r in source.select("model_year").distinct().collect()}
+
+    def replace_all(rows: DataFrame) -> int:
+        define_parquet_table(spark, table, CURATED_FIELDS, ["model_year"], location,
+                             overwrite_mode="static", replace=True)
+        return write_by_name(spark, rows.hint("rebalance", "model_year"), table)
+
+    if stored_years <= source_years:
+        merge_by_vehicle_id(target, source).write.mode("errorifexists").parquet(f"{staging}/merged")
+        return replace_all(spark.read.parquet(f"{staging}/merged"))
+
     ids = source.select("dol_vehicle_id").filter(F.col("dol_vehicle_id").isNotNull())
     touched = (
         target.join(ids, "dol_vehicle_id", "left_semi").select("model_year")
@@ -319,7 +337,6 @@ def upsert_curated(spark: SparkSession, cfg: LayerConfig, records: DataFrame) ->
     )
     touched_years = {r.model_year for r in touched.collect()}
     affected = target.join(F.broadcast(touched), "model_year", "left_semi")
-    staging = f"{cfg.root}/_merge_staging/{stages.VEHICLE_TABLE}-{uuid.uuid4().hex}"
     merge_by_vehicle_id(affected, source).write.mode("errorifexists").parquet(f"{staging}/touched")
     merged = spark.read.parquet(f"{staging}/touched")
     kept_years = {r.model_year for r in merged.select("model_year").distinct().collect()}
@@ -327,12 +344,9 @@ def upsert_curated(spark: SparkSession, cfg: LayerConfig, records: DataFrame) ->
         define_parquet_table(spark, table, CURATED_FIELDS, ["model_year"], location,
                              overwrite_mode="dynamic", replace=True)
         return write_by_name(spark, merged.hint("rebalance", "model_year"), table)
-    untouched = target.filter(~F.col("model_year").isin(*touched_years)) if touched_years else target
-    untouched.write.mode("errorifexists").parquet(f"{staging}/untouched")
-    whole = spark.read.parquet(f"{staging}/untouched").unionByName(merged)
-    define_parquet_table(spark, table, CURATED_FIELDS, ["model_year"], location,
-                         overwrite_mode="static", replace=True)
-    return write_by_name(spark, whole.hint("rebalance", "model_year"), table)
+    target.filter(~F.col("model_year").isin(*touched_years)) \
+        .write.mode("errorifexists").parquet(f"{staging}/untouched")
+    return replace_all(spark.read.parquet(f"{staging}/untouched").unionByName(merged))
 
 
 def curated_upsert_by_vehicle_id(spark: SparkSession, tables_dir: str) -> DataFrame:
