@@ -1,0 +1 @@
+"""Layer namespaces and table definitions in the Spark catalog."""

@@ -1,0 +1 @@
+"""Structured Streaming ingest and summary of delivered extract files."""
