@@ -129,16 +129,10 @@ def summary_layer_full_refresh(spark: SparkSession, tables_dir: str) -> DataFram
 def summary_partition_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary partitions after a partition-overwriting refresh, marking the
     years that came from the new summary."""
-    cfg, result = _refreshed(spark, tables_dir, "summary-parts", full=False)
-    parts = list_partitions(spark, result.table)
-    new_years = (
-        vehicle_summary(curate(read_table(spark, tables_dir, REGISTRATIONS)))
-        .select(F.concat(F.lit("model_year="), F.col("model_year").cast("string")).alias("partition"))
-        .distinct().withColumn("from_new", F.lit(True))
-    )
-    return parts.join(new_years, "partition", "left").select(
-        "partition", F.coalesce("from_new", F.lit(False)).alias("from_new")
-    )
+    _, result = _refreshed(spark, tables_dir, "summary-parts", full=False)
+    fresh = {f"model_year={y}" for y in result.detail["years"]}
+    rows = [(p, p in fresh) for p in result.detail["partitions"]]
+    return spark.createDataFrame(rows, "partition STRING, from_new BOOLEAN")
 
 
 def _export(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[LayerConfig, str]:

@@ -14,7 +14,8 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lakestage.catalog.layers import (
     LayerConfig,
@@ -176,12 +177,14 @@ def load_summary(
     """
     src = _source(spark, source)
     table = define_summary_table(spark, cfg, "static" if full_refresh else "dynamic")
-    summary = vehicle_summary(src)
+    written = Observation()
+    summary = vehicle_summary(src).observe(written, F.collect_set(PARTITION_COLUMN).alias("years"))
     groups = (refresh_partitioned if full_refresh else overwrite_partitions)(spark, summary, table)
     partitions = [r.partition for r in list_partitions(spark, table).collect()]
+    years = sorted(written.get.get("years") or []) if written.get else []
     if verbose:
         print(f"summary groups: {groups}; partitions: {partitions}")
-    return StageResult("functional", table, groups, {"partitions": partitions})
+    return StageResult("functional", table, groups, {"partitions": partitions, "years": years})
 
 
 def summary_frame(spark: SparkSession, cfg: LayerConfig) -> DataFrame:
