@@ -41,7 +41,7 @@ from lakestage.schemas import (
     SUMMARY_SCHEMA,
 )
 from lakestage.sinks.tables import refresh_partitioned, write_by_name
-from lakestage.sources.extracts import clean_registrations_from_lines, quarantined_lines
+from lakestage.sources.extracts import bind_fields, classify_lines
 from lakestage.sources.files import (
     read_csv_inferred,
     read_delimited_export,
@@ -241,16 +241,27 @@ def quality_rule_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered lines that do not parse cleanly, stored with their reason;
-    the clean lines are loaded into the raw table."""
+    the clean lines are loaded into the raw table.
+
+    Lines are parsed and classified once and the result is written to the
+    deployment's work folder; both tables are then written from that copy,
+    each reading only the columns it needs.
+    """
     cfg = new_deployment(spark, "malformed")
     lines = read_table(spark, tables_dir, LINES)
+    staging = f"{cfg.root}/_classified_lines-{uuid.uuid4().hex}"
+    classify_lines(lines).select(
+        "file_name", "line_no", "reason", *bind_fields(F.col("tokens"))
+    ).write.mode("errorifexists").parquet(staging)
+    classified = spark.read.parquet(staging)
     fields = [("file_name", T.StringType()), ("line_no", T.LongType()), ("reason", T.StringType())]
     table = _quarantine_table(spark, cfg, "malformed_lines", fields)
-    write_by_name(spark, quarantined_lines(lines), table)
+    write_by_name(spark, classified.filter(F.col("reason").isNotNull())
+                  .select("file_name", "line_no", "reason"), table)
     create_layer(spark, cfg, "workload")
     raw = cfg.table("workload", stages.VEHICLE_TABLE)
     define_text_table(spark, raw, REGISTRATION_FIELDS, cfg.table_location("workload", stages.VEHICLE_TABLE))
-    write_by_name(spark, clean_registrations_from_lines(lines), raw)
+    write_by_name(spark, classified.filter(F.col("reason").isNull()).select(*REGISTRATION_COLUMNS), raw)
     return spark.read.parquet(cfg.table_location("quarantine", "malformed_lines"))
 
 

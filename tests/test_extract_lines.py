@@ -52,6 +52,15 @@ def test_quarantine_matches_plain_python(spark, odd, lines_pdf):
     assert_same_rows([tuple(r) for r in got], expected)
     stored = layer_jobs.csv_malformed_line_quarantine(spark, odd).collect()
     assert_same_rows([tuple(r) for r in stored], expected)
+    clean = []
+    for row, text in brute.data_lines(lines_pdf):
+        rec, reason = brute.parse(text)
+        if reason is None:
+            clean.append(tuple(rec[c] for c in brute.COLUMNS))
+    raw = spark.sql("SHOW TABLES IN evlake_workload").filter("tableName = 'electric_vehicle'")
+    assert raw.count() == 1
+    loaded = spark.table("evlake_workload.electric_vehicle").collect()
+    assert_same_rows([tuple(r) for r in loaded], clean)
 
 
 def test_raw_layer_load_round_trips_parsed_rows(spark, odd, lines_pdf):
