@@ -42,6 +42,20 @@ def chunk_text(key) -> str:
     return key[0] if isinstance(key, tuple) else " " + key
 
 
+def key_numbers() -> defaultdict:
+    """A table that numbers its keys 0, 1, 2 ... as they are first looked up."""
+    return defaultdict(itertools.count().__next__)
+
+
+def number_keys(numbers: defaultdict, keys: list) -> tuple[np.ndarray, list]:
+    """Each key's number, and the keys that were new, in the order of their numbers."""
+    known = len(numbers)
+    rows = np.fromiter(map(numbers.__getitem__, keys), np.int64, len(keys))
+    new = np.flatnonzero(rows >= known)
+    _, first = np.unique(rows[new], return_index=True)
+    return rows, [keys[i] for i in new[first]]
+
+
 class ChunkTokens:
     """Token ids per chunk, filled on demand by ``encode(chunks) -> list of id sequences``."""
 
@@ -50,7 +64,7 @@ class ChunkTokens:
         self._clear()
 
     def _clear(self) -> None:
-        self.rows = defaultdict(itertools.count().__next__)
+        self.rows = key_numbers()
         self.starts = np.empty(0, np.int64)
         self.lengths = np.empty(0, np.int64)
         self.tokens = np.empty(0, np.int32)
@@ -64,12 +78,9 @@ class ChunkTokens:
             own = split_chunks(text)
             keys += own
             counts.append(len(own))
-        known = len(self.starts)
-        rows = np.fromiter(map(self.rows.__getitem__, keys), np.int64, len(keys))
-        new = np.flatnonzero(rows >= known)
+        rows, new = number_keys(self.rows, keys)
         if len(new):
-            _, first = np.unique(rows[new], return_index=True)
-            ids = self.encode([chunk_text(keys[i]) for i in new[first]])
+            ids = self.encode([chunk_text(k) for k in new])
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             self.starts = np.concatenate([self.starts,
                                           len(self.tokens) + np.cumsum(lengths) - lengths])

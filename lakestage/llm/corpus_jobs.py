@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestage.llm import bpe, packing, token_counts, token_files
+from lakestage.llm import (
+    bpe, language, packing, quality_rules, quality_scores, token_counts, token_files)
 from lakestage.llm.chunks import read_tokenizer
+from lakestage.llm.sampling import remainder
 from lakestage.plans.workspace import new_run_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -54,3 +56,31 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    END_ID, SEQUENCE_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"),
                         SEQUENCE_TOKENS)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, tables_dir)
+    held_out = remainder(F.col("doc_id"), 4) == 2
+    model = language.fit_languages(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"),
+                                                 "lang_pred", "score")
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels."""
+    docs = documents(spark, tables_dir)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    held_out = remainder(F.col("doc_id"), 5) == 0
+    model = quality_scores.learn_preferences(docs, labels.where(~held_out))
+    scored = quality_scores.score_quality(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= quality_scores.THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and whether it passes the quality rules."""
+    measured = quality_rules.measure_quality(documents(spark, tables_dir).select("doc_id", "text"))
+    return measured.select("doc_id", *(f"quality.{name}" for name in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "kept")))
