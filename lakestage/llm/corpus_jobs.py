@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestage.llm import (
-    bpe, language, packing, quality_rules, quality_scores, token_counts, token_files)
+    bpe, embedding_links, language, packing, quality_rules, quality_scores, token_counts,
+    token_files)
 from lakestage.llm.chunks import read_tokenizer
 from lakestage.llm.sampling import remainder
 from lakestage.plans.workspace import new_run_folder
@@ -84,3 +85,8 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measured.select("doc_id", *(f"quality.{name}" for name in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "kept")))
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of every vector to others with a cosine of 0.95 or more, and its component."""
+    return embedding_links.link_embeddings(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
