@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestage.llm.components import local_roots
+
 #: Takes a unit's rows and the places of its left and right rows (the same for a whole bucket);
 #: gives places i, j of linked rows, each pair once.
 Compare = Callable[[pa.Table, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -38,10 +40,9 @@ def block_pairs(members: DataFrame, rows: int) -> DataFrame:
 def link_units(units: DataFrame, compare: Compare) -> DataFrame:
     """Compares each unit's rows: per linked row ``id``, its ``links`` there, and a ``root``.
 
+    A link counts as the ``weight`` of the other row, or 1 without that column.
     ``root`` is the smallest id that the row is tied to within the unit.
     """
-    from lakestage.llm.components import local_roots
-
     def groups(batches):
         held = None
         for batch in batches:
@@ -64,7 +65,10 @@ def link_units(units: DataFrame, compare: Compare) -> DataFrame:
             i, j = compare(group, np.flatnonzero(side < 2), np.flatnonzero(side != 1))
             if not len(i):
                 continue
-            links = np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
+            weight = (group.column("weight").to_numpy() if "weight" in group.column_names
+                      else np.ones(len(ids)))
+            links = (np.bincount(i, weight[j], len(ids))
+                     + np.bincount(j, weight[i], len(ids))).astype(np.int64)
             order = np.argsort(ids, kind="stable")
             place = np.argsort(order)
             roots = ids[order][local_roots(len(ids), place[i], place[j])][place]

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestage.llm import (
-    bpe, embedding_links, language, packing, quality_rules, quality_scores, token_counts,
-    token_files)
+    bpe, embedding_links, language, packing, quality_rules, quality_scores, shingle_join,
+    token_counts, token_files)
 from lakestage.llm.chunks import read_tokenizer
 from lakestage.llm.sampling import remainder
 from lakestage.plans.workspace import new_run_folder
@@ -90,3 +90,8 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links of every vector to others with a cosine of 0.95 or more, and its component."""
     return embedding_links.link_embeddings(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of every document to others that share four fifths of their five-word shingles."""
+    return shingle_join.join_similar(documents(spark, tables_dir))
