@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestage.llm import (
-    bpe, embedding_links, language, packing, quality_rules, quality_scores, shingle_join,
-    token_counts, token_files)
+    bpe, embedding_links, language, line_dedup, packing, quality_rules,
+    quality_scores, shingle_join, token_counts, token_files)
 from lakestage.llm.chunks import read_tokenizer
 from lakestage.llm.sampling import remainder
 from lakestage.plans.workspace import new_run_folder
@@ -74,7 +74,7 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     held_out = remainder(F.col("doc_id"), 5) == 0
     model = quality_scores.learn_preferences(docs, labels.where(~held_out))
-    scored = quality_scores.score_quality(docs.select("doc_id", "text"), model)
+    scored = quality_scores.score_quality(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= quality_scores.THRESHOLD).cast("int").alias("predicted"))
 
@@ -95,3 +95,9 @@ def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links of every document to others that share four fifths of their five-word shingles."""
     return shingle_join.join_similar(documents(spark, tables_dir))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without lines that it or others hold already, and their places."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    return line_dedup.dedup_lines(docs)

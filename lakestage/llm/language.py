@@ -10,15 +10,17 @@ are all unknown, the languages tie and the first by name is given.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestage.llm.batches import map_text, texts
+from lakestage.llm.batches import map_text, text_slices, texts
 from lakestage.llm.chunks import key_numbers, number_keys
 from lakestage.llm.sampling import sample_by_label
 
@@ -132,16 +134,37 @@ class _Reader:
 _readers: dict[str, _Reader] = {}
 
 
+def _reader(docs: DataFrame, model: LanguageModel):
+    """Gives a worker's reader of the model, which is sent once to each executor."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by MODEL_ENTRIES
+    name = uuid.uuid4().hex
+
+    def reader() -> _Reader:
+        if name not in _readers:
+            _readers.clear()
+            _readers[name] = _Reader(shared.value)
+        return _readers[name]
+
+    return reader
+
+
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
     """Per row ``id_col``, ``lang_pred`` and ``score`` (belief in that language, 0 to 1)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by MODEL_ENTRIES
-    key = f"{id(shared)}-{np.random.default_rng().integers(1 << 60)}"
+    reader = _reader(docs, model)
+    return map_text(docs, id_col, text_col, "lang_pred string, score double",
+                    lambda batch: reader().read(texts(batch, "text")))
 
-    def work(batch):
-        if key not in _readers:
-            _readers.clear()
-            _readers[key] = _Reader(shared.value)
-        return _readers[key].read(texts(batch, "text"))
 
-    return map_text(docs, id_col, text_col, "lang_pred string, score double", work)
+def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5,
+                    text_col: str = "text") -> DataFrame:
+    """The rows in a language of the model, unless the belief in it is below ``least_score``."""
+    reader = _reader(docs, model)
+
+    def run(batches):
+        for part in text_slices(batches, text_col):
+            found = reader().read(texts(part, text_col))
+            yield part.filter(pc.and_(pc.not_equal(found["lang_pred"], UNKNOWN),
+                                      pc.greater_equal(found["score"], least_score)))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -78,7 +78,7 @@ def _covered(windows: Column) -> Column:
 
 
 def measure_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Adds a struct ``quality``: counts, ratios, ``base_failed`` and ``kept``.
+    """Adds a struct ``quality`` (replacing one): counts, ratios, ``base_failed`` and ``kept``.
 
     A row is kept if it passes the base rule (enough words, few repeated
     windows) and every line of ``THRESHOLDS``.
@@ -119,4 +119,6 @@ def measure_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def keep_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows that pass all rules, with their own columns."""
-    return measure_quality(docs, text_col).where("quality.kept").select(*docs.columns)
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"),
+                       docs[text_col].alias("text"))
+    return measure_quality(rows).where("quality.kept").select("row.*")
