@@ -1,9 +1,9 @@
 """Removes lines that repeat, word for word or nearly, across a corpus.
 
 All steps are DataFrame expressions.  Equal lines are first reduced to one by
-hash.  A line's signature holds minimum hashes of its character shingles that
-begin at a word (in scripts without spaces: at any character), cut into bands.
-Lines that agree in a band are compared with the smallest and the largest line
+hash.  A line's signature holds the smallest hashes of its character shingles
+that begin at a word (in scripts without spaces: at any character); neighbours
+among them form its bands.  Lines that agree in a band are compared with the smallest and the largest line
 of that band by the exact Jaccard similarity of all their shingles.  Distributed
 union-find ties similar lines together, and the first occurrence by document id
 and line number stays.
@@ -14,42 +14,29 @@ one document: a line kept at some place stays in all of them.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.llm.components import connected_components
 
 SHINGLE = 9
-BAND_HASHES = 3
-RECALL = 0.998
+#: Nine hashes give eight bands of two: lines that share four fifths of their shingles miss
+#: two shared neighbours in a row with a chance of 0.4 percent.
+SMALLEST = 9
 #: Character shingles that begin after anything but an ASCII letter or digit.
 STARTS = rf"(?s)(?<![A-Za-z0-9])(?=(\S.{{{SHINGLE + 2}}}))"
 EVERY = rf"(?s)(?=(.{{{SHINGLE}}}))"
 
 
-def bands_needed(similarity: float) -> int:
-    """Bands until two lines of that similarity agree in one with probability ``RECALL``."""
-    return math.ceil(math.log(1 - RECALL) / math.log(1 - similarity ** BAND_HASHES))
-
-
-def signature(line: Column, bands: int) -> Column:
+def signature(line: Column) -> Column:
     """A hash for each band; an empty array for a line without a long enough word start."""
-    # The hash nearest to an anchor, by exclusive or, is a minimum in an order of its own.
-    anchors = F.transform(F.sequence(F.lit(1), F.lit(bands * BAND_HASHES)), lambda i: F.xxhash64(i))
-    hashes = F.transform(F.array_distinct(F.regexp_extract_all(line, F.lit(STARTS), 1)),
-                         lambda s: F.xxhash64(s))
-
-    def banded(own: Column) -> Column:
-        return F.transform(F.array(F.transform(anchors, lambda a: F.array_min(
-            F.transform(own, lambda h: h.bitwiseXOR(a))))), lambda least: F.when(
-                F.size(own) > 0, F.transform(
-                    F.sequence(F.lit(0), F.lit(bands - 1)),
-                    lambda b: F.xxhash64(b, F.slice(least, b * BAND_HASHES + 1, BAND_HASHES))))
-            .otherwise(F.array().cast("array<bigint>")))[0]
-
-    return F.transform(F.array(hashes), banded)[0]
+    shingles = F.regexp_extract_all(line, F.lit(STARTS), 1)
+    smallest = F.slice(F.sort_array(F.array_distinct(F.transform(
+        shingles, lambda s: F.xxhash64(s)))), 1, SMALLEST)
+    # A lone hash is a band by itself; otherwise the last one has no partner.
+    return F.transform(F.array(smallest), lambda h: F.slice(
+        F.zip_with(h, F.slice(h, 2, SMALLEST), lambda a, b: F.xxhash64(a, b)),
+        1, F.greatest(F.size(h) - 1, F.lit(1))))[0]
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -61,9 +48,8 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``component`` of different lines that are tied by similarity."""
-    bands = bands_needed(similarity - 0.05)  # word starts scatter around the similarity itself
-    signed = lines.select("key", signature(F.col("line"), bands).alias("bands"))
-    distinct = signed.groupBy("key").agg(F.first("bands").alias("bands")).checkpoint()
+    signed = lines.select("key", signature(F.col("line")).alias("bands"))
+    distinct = signed.groupBy("key").agg(F.first("bands").alias("bands"))
     members = distinct.select("key", F.explode("bands").alias("band"))
     ends = members.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where(
         "low < high")
@@ -71,11 +57,12 @@ def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
         "key", F.explode(F.array("low", "high")).alias("other")).where("key <> other").select(
         F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = lines.join(wanted, "key").groupBy("key").agg(F.first("line").alias("line")).select(
-        "key", F.transform(F.array_distinct(F.regexp_extract_all("line", F.lit(EVERY), 1)),
-                           lambda s: F.xxhash64(s)).alias("shingles")).checkpoint()
-    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(texts.select(F.col("key").alias("b"), F.col("shingles").alias("right")), "b"))
+    texts = lines.select("key", "line").join(wanted, "key").groupBy("key").agg(
+        F.first("line").alias("line"))
+    shingles = lambda line: F.array_distinct(F.regexp_extract_all(line, F.lit(EVERY), 1))
+    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("left")), "a")
+            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("right")), "b")
+            .select("a", "b", shingles("left").alias("left"), shingles("right").alias("right")))
     common = F.size(F.array_intersect("left", "right"))
     return connected_components(both.where(
         common >= similarity * (F.size("left") + F.size("right") - common)).select("a", "b"))
