@@ -1,12 +1,13 @@
 """Removes lines that repeat, word for word or nearly, across a corpus.
 
 All steps are DataFrame expressions.  Equal lines are first reduced to one by
-hash.  A line's signature holds the smallest hashes of its character shingles
-that begin at a word (in scripts without spaces: at any character); neighbours
-among them form its bands.  Lines that agree in a band are compared with the smallest and the largest line
+hash.  A line stands for its character shingles, twelve characters from the
+start of each word (in scripts without spaces: from any character).  Its
+signature holds the smallest hashes of these; neighbours among them form bands.
+Lines that agree in a band are compared with the smallest and the largest line
 of that band by the exact Jaccard similarity of all their shingles.  Distributed
 union-find ties similar lines together, and the first occurrence by document id
-and line number stays.
+and line number stays.  Lines too short for a shingle only match word for word.
 
 Blank lines always stay.  Null texts stay null.  Rows that share an id count as
 one document: a line kept at some place stays in all of them.
@@ -19,20 +20,32 @@ from pyspark.sql import functions as F
 
 from lakestage.llm.components import connected_components
 
-SHINGLE = 9
+SHINGLE = 12
 #: Nine hashes give eight bands of two: lines that share four fifths of their shingles miss
 #: two shared neighbours in a row with a chance of 0.4 percent.
 SMALLEST = 9
-#: Character shingles that begin after anything but an ASCII letter or digit.
-STARTS = rf"(?s)(?<![A-Za-z0-9])(?=(\S.{{{SHINGLE + 2}}}))"
-EVERY = rf"(?s)(?=(.{{{SHINGLE}}}))"
+#: Shingles that begin after anything but an ASCII letter or digit.
+STARTS = rf"(?s)(?<![A-Za-z0-9])(?=(\S.{{{SHINGLE - 1}}}))"
+
+
+def shingles(line: Column) -> Column:
+    """Hashes of a line's different shingles."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(STARTS), 1),
+                                        lambda s: F.xxhash64(s)))
+
+
+def jaccard(left: Column, right: Column) -> Column:
+    """Exact similarity of two lines' shingles; each set is made once."""
+    sets = F.array(F.struct(shingles(left).alias("a"), shingles(right).alias("b")))
+    counts = F.transform(sets, lambda s: F.struct(
+        F.size(F.array_intersect(s["a"], s["b"])).alias("common"),
+        (F.size(s["a"]) + F.size(s["b"])).alias("both")))
+    return F.transform(counts, lambda n: n["common"] / (n["both"] - n["common"]))[0]
 
 
 def signature(line: Column) -> Column:
     """A hash for each band; an empty array for a line without a long enough word start."""
-    shingles = F.regexp_extract_all(line, F.lit(STARTS), 1)
-    smallest = F.slice(F.sort_array(F.array_distinct(F.transform(
-        shingles, lambda s: F.xxhash64(s)))), 1, SMALLEST)
+    smallest = F.slice(F.sort_array(shingles(line)), 1, SMALLEST)
     # A lone hash is a band by itself; otherwise the last one has no partner.
     return F.transform(F.array(smallest), lambda h: F.slice(
         F.zip_with(h, F.slice(h, 2, SMALLEST), lambda a, b: F.xxhash64(a, b)),
@@ -59,13 +72,10 @@ def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = lines.select("key", "line").join(wanted, "key").groupBy("key").agg(
         F.first("line").alias("line"))
-    shingles = lambda line: F.array_distinct(F.regexp_extract_all(line, F.lit(EVERY), 1))
     both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("left")), "a")
-            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("right")), "b")
-            .select("a", "b", shingles("left").alias("left"), shingles("right").alias("right")))
-    common = F.size(F.array_intersect("left", "right"))
+            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("right")), "b"))
     return connected_components(both.where(
-        common >= similarity * (F.size("left") + F.size("right") - common)).select("a", "b"))
+        jaccard(F.col("left"), F.col("right")) >= similarity).select("a", "b"))
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
@@ -86,8 +96,9 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
                .agg(F.collect_set("place").alias("removed_lines")))
     # The row travels as one struct, so names of its columns cannot clash with those made here.
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"),
-                       docs[id_col].alias("id"), F.split(docs[text_col], "\n").alias("parts"))
-    joined = rows.join(removed, F.col("id").eqNullSafe(F.col("doc")), "left")
+                       docs[id_col].alias("id"))
+    joined = rows.join(removed, F.col("id").eqNullSafe(F.col("doc")), "left").withColumn(
+        "parts", F.split(F.col("row")[text_col], "\n"))
     stay = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "removed_lines")
     text = F.when(F.col("removed_lines").isNull(), F.col("row")[text_col]).otherwise(
         F.array_join(F.transform(stay, lambda i: F.get(F.col("parts"), i)), "\n"))
