@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4_000_000
+_held: dict = {}
+
+
+def held(key: Hashable, make: Callable[[], object]):
+    """What ``make`` gives, kept for a Python worker's next tasks.
+
+    A worker keeps one such object; a new key takes the place of the last, so
+    jobs that follow each other do not pile up their caches.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,

@@ -12,7 +12,6 @@ text becomes that token, as the tokenizers library does by default.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
 
@@ -20,7 +19,7 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from lakestage.llm.batches import map_text, spans, texts
+from lakestage.llm.batches import held, map_text, spans, texts
 from lakestage.llm.chunks import BLANK, ChunkTokens
 
 NO_PAIR = np.iinfo(np.int64).max
@@ -146,10 +145,12 @@ class BytePairs:
             "utf-8", "replace")
 
 
-@functools.lru_cache(maxsize=2)
 def _model(tokenizer: str) -> tuple[BytePairs, ChunkTokens]:
-    pairs = BytePairs(tokenizer)
-    return pairs, ChunkTokens(pairs.encode_chunks)
+    def make():
+        pairs = BytePairs(tokenizer)
+        return pairs, ChunkTokens(pairs.encode_chunks)
+
+    return held(("pairs", tokenizer), make)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",

@@ -9,7 +9,6 @@ so its memory is bounded whatever the corpus holds.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import os
 import re
@@ -18,13 +17,13 @@ from collections.abc import Callable
 
 import numpy as np
 
-from lakestage.llm.batches import spans
+from lakestage.llm.batches import held, spans
 
 #: Unicode white space.
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _RUN = re.compile(rf"[{BLANK}] ")
 _CHUNK = re.compile(rf"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+$")
-CACHE_CHUNKS = 700_000
+CACHE_CHUNKS = 500_000
 
 
 def split_chunks(text: str) -> list:
@@ -102,9 +101,12 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-@functools.lru_cache(maxsize=2)
 def library_tokens(tokenizer: str) -> ChunkTokens:
-    """Cache filled by the tokenizers library from a tokenizer file's text."""
+    """The worker's cache that the tokenizers library fills, from a tokenizer file's text."""
+    return held(("library", tokenizer), lambda: _library_tokens(tokenizer))
+
+
+def _library_tokens(tokenizer: str) -> ChunkTokens:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 

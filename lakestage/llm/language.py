@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestage.llm.batches import map_text, text_slices, texts
+from lakestage.llm.batches import held, map_text, text_slices, texts
 from lakestage.llm.chunks import key_numbers, number_keys
 from lakestage.llm.sampling import sample_by_label
 
@@ -29,7 +29,7 @@ MODEL_TEXTS = 3_000  # labelled texts per language
 MODEL_ENTRIES = 20_000  # words, and n-grams of each length, per language
 UNSEEN = -16.0  # natural log frequency of what a language lacks
 UNKNOWN = "und"
-CACHE_SCORES = 4_000_000
+CACHE_SCORES = 2_500_000
 LETTERS = regex.compile(r"\p{L}+")
 
 
@@ -131,21 +131,11 @@ class _Reader:
                 "score": pa.array(np.where(known, share, 0.0))}
 
 
-_readers: dict[str, _Reader] = {}
-
-
 def _reader(docs: DataFrame, model: LanguageModel):
     """Gives a worker's reader of the model, which is sent once to each executor."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by MODEL_ENTRIES
     name = uuid.uuid4().hex
-
-    def reader() -> _Reader:
-        if name not in _readers:
-            _readers.clear()
-            _readers[name] = _Reader(shared.value)
-        return _readers[name]
-
-    return reader
+    return lambda: held(name, lambda: _Reader(shared.value))
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestage.llm.batches import spans, text_slices, texts
+from lakestage.llm.batches import held, spans, text_slices, texts
 from lakestage.llm.buckets import block_pairs, link_units
 from lakestage.llm.chunks import key_numbers, number_keys
 from lakestage.llm.components import connected_components
@@ -35,7 +35,7 @@ DEPTH = 3
 BRANCHES = 1.25  # tokens that a set goes on with at each step, on average
 RECALL = 0.995
 DOUBT = 0.11  # three standard deviations of a similarity seen over TOKENS hashes
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 700_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -102,13 +102,10 @@ def chosen_paths(sets: np.ndarray, runs: int) -> tuple[np.ndarray, np.ndarray]:
     return rows, paths
 
 
-_shingles = Shingles()
-
-
 def _sets(runs: int):
     def run(batches):
         for part in text_slices(batches, "text"):
-            shingles, counts = _shingles.of(texts(part, "text"))
+            shingles, counts = held("shingles", Shingles).of(texts(part, "text"))
             some = np.flatnonzero(counts)
             sets = np.zeros((0, TOKENS), np.uint16)
             if len(some):
@@ -172,7 +169,7 @@ def _exact(similarity: float):
 
 def _shingle_sets(batches):
     for part in text_slices(batches, "text"):
-        shingles, counts = _shingles.of(texts(part, "text"))
+        shingles, counts = held("shingles", Shingles).of(texts(part, "text"))
         own = np.split(shingles, np.cumsum(counts)[:-1])
         yield pa.RecordBatch.from_arrays(
             [part.column("bucket"), part.column("id"), pa.array([np.unique(s).tobytes() for s in own])],

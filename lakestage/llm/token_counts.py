@@ -12,7 +12,6 @@ Null and empty texts have no tokens.
 
 from __future__ import annotations
 
-import functools
 import json
 from collections.abc import Iterable
 
@@ -22,11 +21,11 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestage.llm.batches import map_text, texts
+from lakestage.llm.batches import held, map_text, texts
 from lakestage.llm.bpe import byte_letters
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 700_000
 
 
 class PrefixCounts:
@@ -106,9 +105,8 @@ class PrefixCounts:
         return found
 
 
-@functools.lru_cache(maxsize=2)
 def _counts(tokenizer: str) -> PrefixCounts:
-    return PrefixCounts(tokenizer)
+    return held(("prefixes", tokenizer), lambda: PrefixCounts(tokenizer))
 
 
 def count_prefix_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
@@ -144,7 +142,8 @@ def fitting_words(prefix_tokens: Column, budget: int) -> Column:
 
 def truncated(text: Column, prefix_tokens: Column, budget: int) -> Column:
     """The longest start of the text, up to a space or its end, that fits ``budget`` tokens."""
-    return F.substring_index(text, " ", fitting_words(prefix_tokens, budget))
+    return F.call_function("substring_index", text, F.lit(" "),
+                           fitting_words(prefix_tokens, budget))
 
 
 def budget_groups(counts: DataFrame, budgets: Iterable[int]) -> DataFrame:
