@@ -1,6 +1,6 @@
 """Run the layered load from the command line.
 
-    spark-submit lakestage/__main__.py run --lines PATH [--env evlake] [--username hadoop]
+    spark-submit lakestage/__main__.py run --csv PATH | --lines PATH [--env evlake] [--username hadoop]
                  [--base-path /user] [--documents-format mongodb] ...
     spark-submit lakestage/__main__.py stage curated --source evlake_landing.electric_vehicle ...
 
@@ -28,10 +28,13 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--base-path", default="/user")
     sub = p.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run", help="run or resume all stages")
-    run.add_argument("--lines", required=True, help="Parquet folder of delivered lines")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--csv", help="CSV file or folder of registrations, with a header")
+    source.add_argument("--lines", help="Parquet folder of delivered lines")
     stage = sub.add_parser("stage", help="run one stage")
     stage.add_argument("name", choices=["workload", "landing", "curated", "functional",
                                         "export_csv", "export_documents"])
+    stage.add_argument("--csv", help="CSV file or folder of registrations (workload)")
     stage.add_argument("--lines", help="Parquet folder of delivered lines (workload)")
     stage.add_argument("--source", help="source table, or the CSV file for export_documents")
     stage.add_argument("--full-refresh", action="store_true")
@@ -57,12 +60,12 @@ def main(argv: list[str] | None = None) -> None:
             documents_database=args.documents_database, documents_uri=args.documents_uri,
             csv_folder=args.csv_folder, csv_file_name=args.csv_file_name, schema_file=args.schema_file,
         )
-        for result in run_pipeline(spark, cfg, spark.read.parquet(args.lines), settings, verbose=args.verbose):
+        for result in run_pipeline(spark, cfg, args.csv or spark.read.parquet(args.lines), settings, verbose=args.verbose):
             print(f"{result.stage}: table={result.table} rows={result.rows} {result.detail}")
         return
     name = args.name
     if name == "workload":
-        result = stages.load_raw(spark, cfg, spark.read.parquet(args.lines), verbose=args.verbose)
+        result = stages.load_raw(spark, cfg, args.csv or spark.read.parquet(args.lines), verbose=args.verbose)
     elif name == "landing":
         result = stages.load_landing(spark, cfg, args.source, args.schema_file, verbose=args.verbose)
     elif name == "curated":

@@ -26,14 +26,16 @@ _IDENTIFIER = re.compile(r"[a-z][a-z0-9_]*")
 AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 
 # Options of the delimited raw table: a single header setting for both
-# directions, quotes doubled inside quoted text, outer spaces kept, and null
-# written as \N so that it stays distinct from the empty string.
+# directions, quotes doubled inside quoted text, outer spaces kept.  Rows end in
+# a record separator and null is a control character, so that line breaks and any
+# printable text survive.
 TEXT_TABLE_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": "\u0001",
+    "lineSep": "\u001e",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

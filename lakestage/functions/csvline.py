@@ -3,7 +3,8 @@
 The rules follow ordinary comma-separated text: a field that starts with a
 double quote runs to its closing quote, a doubled quote inside it stands for
 one quote, and an opening quote that never closes runs to the end of the line.
-A comma separates fields only outside quotes.
+A comma separates fields only outside quotes.  A quote anywhere else is plain
+text, and text after a closing quote belongs to the field.
 
 Fields are cut by one linear scan of a regular expression: every match starts
 at the beginning of the line or right after a comma and takes either a quoted
@@ -17,10 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: a quoted field (doubled quotes inside, closing quote optional at
-# the end of the line) or unquoted text up to the next comma.  The lookbehind
-# anchors each field at the line start or just after a separator.
-_FIELD = '(?<![^,])("(?:[^"]++|"")*+"?|[^,"]*+)'
+# One field: a quoted part (doubled quotes inside, closing quote optional at the
+# end of the line) with any text after it, or text up to the next comma.  The
+# lookbehind anchors each field at the line start or just after a separator.
+_FIELD = '(?<![^,])("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
+_OPEN = '(?s)^"(?:[^"]++|"")*+\\z'
+_QUOTED = '(?s)^"((?:[^"]++|"")*+)"?(.*)\\z'
 
 
 def strip_one_cr(line: Column) -> Column:
@@ -28,14 +31,9 @@ def strip_one_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r\\z", "")
 
 
-def quote_count(text: Column) -> Column:
-    """Number of double-quote characters in the text."""
-    return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
-
-
 def is_open_token(token: Column) -> Column:
     """True for a quoted field whose closing quote never comes."""
-    return F.startswith(token, F.lit('"')) & ((quote_count(token) % 2) == 1)
+    return F.startswith(token, F.lit('"')) & token.rlike(_OPEN)
 
 
 def has_open_quote(tokens: Column) -> Column:
@@ -50,10 +48,10 @@ def split_fields(line: Column) -> Column:
 
 def token_value(token: Column) -> Column:
     """Value of one token: unquote a quoted field; empty unquoted text is null."""
-    length = F.length(token)
-    body = token.substr(F.lit(2), length - F.when(is_open_token(token), 1).otherwise(2))
+    quoted = F.replace(F.regexp_extract(token, _QUOTED, 1), F.lit('""'), F.lit('"'))
     return (
-        F.when(F.startswith(token, F.lit('"')), F.replace(body, F.lit('""'), F.lit('"')))
+        F.when(F.startswith(token, F.lit('"')),
+               F.concat(quoted, F.regexp_extract(token, _QUOTED, 2)))
         .when(token == F.lit(""), F.lit(None).cast("string"))
         .otherwise(token)
     )
@@ -66,7 +64,7 @@ def parse_fields(line: Column) -> Column:
 
 def is_integer_text(text: Column, sql_type: str) -> Column:
     """True when the text is an optional minus and digits that fit ``sql_type``."""
-    return F.regexp_like(text, F.lit("^-?[0-9]+$")) & text.try_cast(sql_type).isNotNull()
+    return F.regexp_like(text, F.lit(r"^-?[0-9]+\z")) & text.try_cast(sql_type).isNotNull()
 
 
 def parse_integer(text: Column, sql_type: str) -> Column:

@@ -58,7 +58,7 @@ def top_vin_prefixes(registrations: DataFrame, k: int = 10) -> DataFrame:
         F.col("vin").isNotNull() & (F.col("vin") != F.lit(""))
     )
     counts = count_by(counted, ["vin"], "rows")
-    total = counted.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("rows")).scalar()
     return top_overall(counts, k, "rows").select(
         "vin", "rows", (F.col("rows") / total).alias("share"), "rank"
     )

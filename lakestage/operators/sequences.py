@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakestage.plans.workspace import new_run_folder
+
 
 def with_predecessor(
     df: DataFrame, key: str, order: list[str], carry: list[str], partitions: int | None = None,
@@ -29,8 +31,11 @@ def with_predecessor(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [key, *order]
     carried = list(dict.fromkeys([*order, *carry]))
-    sliced = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in sort_cols]) \
-        .withColumn("_slice", F.spark_partition_id())
+    # Stored once: slices planned twice could have different borders.
+    path = new_run_folder(spark, "slices")
+    df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in sort_cols]) \
+        .withColumn("_slice", F.spark_partition_id()).write.parquet(path)
+    sliced = spark.read.parquet(path)
 
     within = Window.partitionBy("_slice", key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     inner = sliced.select(

@@ -1,10 +1,8 @@
 """Approximate distinct counts with fixed-size sketches.
 
-A HyperLogLog sketch per group is built in every map task and merged after
-one shuffle, so memory per group is a few kilobytes whatever the group size.
-Small groups, where a sketch may be off by one, are recounted exactly: only
-the (group, value) pairs of groups whose estimate is below a threshold are
-deduplicated, a set bounded by that threshold per group.
+A sketch is built in every map task and merged after one shuffle, so memory
+per group is bounded whatever the group's size.  Theta sketches, used for
+groups, count small groups exactly.
 """
 
 from __future__ import annotations
@@ -12,34 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# log2 of the sketch's register count: 2^14 registers give a relative
-# standard error of about 0.8% (a 5% bound is about six standard errors),
-# 2^16 about 0.4% (a 2% bound is about five).  A sketch stays under 64 KB.
+# log2 of the sketch's size: 2^14 gives a relative standard error of about 0.8%
+# (a 5% bound is about six standard errors), 2^16 about 0.4% (a 2% bound is
+# about five).
 GROUP_SKETCH_LG_K = 14
 TOTAL_SKETCH_LG_K = 16
 
 
 def approx_distinct_by(
-    df: DataFrame, group: str, value: str, name: str,
-    exact_below: int = 100, lg_k: int = GROUP_SKETCH_LG_K,
+    df: DataFrame, group: str, value: str, name: str, lg_k: int = GROUP_SKETCH_LG_K,
 ) -> DataFrame:
-    """Estimated distinct ``value`` per ``group``; exact where the count is small.
+    """Estimated distinct non-null ``value`` per ``group``, in one aggregation.
 
-    Groups whose estimate is under twice ``exact_below`` are recounted exactly,
-    which covers every group whose true count is under ``exact_below``.
+    A theta sketch is exact until it holds more than about 2^lg_k values.
     """
-    est = df.groupBy(group).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).alias("_est")
-    )
-    small = est.filter(F.col("_est") < 2 * exact_below).select(group)
-    exact = (
-        df.join(small, df[group].eqNullSafe(small[group]), "left_semi")
-        .groupBy(group).agg(F.count_distinct(value).alias("_exact"))
-    )
-    joined = est.join(exact, est[group].eqNullSafe(exact[group]), "left").select(
-        est[group].alias(group), "_est", "_exact"
-    )
-    return joined.select(group, F.coalesce("_exact", "_est").cast("bigint").alias(name))
+    seen = F.concat(F.lit("v"), F.col(value).cast("string"))  # sketches skip empty text
+    return df.groupBy(group).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(seen, lg_k)).cast("bigint").alias(name))
 
 
 def approx_distinct_total(df: DataFrame, value: str, name: str, lg_k: int = TOTAL_SKETCH_LG_K) -> DataFrame:

@@ -102,9 +102,14 @@ def utility_summary(curated: DataFrame) -> DataFrame:
 def utility_share_by_state(curated: DataFrame) -> DataFrame:
     """Vehicles per (state, single utility) and their share of the state's
     kept vehicles; a vehicle served by several utilities counts for each."""
-    exploded = curated.select("state", F.explode(utility_names(F.col("electric_utility"))).alias("utility"))
-    counts = exploded.groupBy("state", "utility").agg(F.count(F.lit(1)).alias("vehicles"))
-    per_state = curated.groupBy("state").agg(F.count(F.lit(1)).alias("_state_vehicles"))
+    exploded = curated.select(
+        "state", F.posexplode_outer(utility_names(F.col("electric_utility"))).alias("_pos", "utility"))
+    # A vehicle's first utility, or its lack of one, counts the vehicle itself.
+    grouped = exploded.groupBy("state", "utility", F.isnull("_pos").alias("_none")).agg(
+        F.count(F.lit(1)).alias("vehicles"),
+        F.count_if(F.coalesce("_pos", F.lit(0)) == 0).alias("_own"))
+    counts = grouped.filter(~F.col("_none"))
+    per_state = grouped.groupBy("state").agg(F.sum("_own").alias("_state_vehicles"))
     joined = counts.join(per_state, counts["state"].eqNullSafe(per_state["state"]))
     return joined.select(
         counts["state"], "utility", "vehicles", (F.col("vehicles") / F.col("_state_vehicles")).alias("share")
@@ -120,11 +125,10 @@ def postal_summary(curated: DataFrame) -> DataFrame:
 def state_totals(curated: DataFrame) -> DataFrame:
     """Vehicles, mean range and share of all kept vehicles per state.
 
-    The share divides by the number of kept rows, a scalar subquery (partial
-    counts per task, summed in one).
+    The share divides by the sum of the states' counts.
     """
     per_state = group_count_avg(curated, ["state"])
-    total = curated.agg(F.count(F.lit(1))).scalar()
+    total = per_state.agg(F.sum("total_vehicles")).scalar()
     return per_state.withColumn("share", F.col("total_vehicles") / total)
 
 

@@ -65,7 +65,7 @@ DOCUMENT_SCHEMA = T.StructType([
 def raw_layer_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered CSV lines parsed into the raw delimited table, read back."""
     cfg = new_deployment(spark, "raw")
-    result = stages.load_raw(spark, cfg, read_table(spark, tables_dir, LINES))
+    result = stages.load_raw(spark, cfg, read_table(spark, tables_dir, LINES), verbose=True)
     return spark.table(result.table)
 
 
@@ -73,7 +73,8 @@ def landing_layer_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registrations copied into the Avro landing table, read back."""
     cfg = new_deployment(spark, "landing")
     schema_file = stages.publish_record_schema(spark, cfg)
-    result = stages.load_landing(spark, cfg, read_table(spark, tables_dir, REGISTRATIONS), schema_file)
+    result = stages.load_landing(spark, cfg, read_table(spark, tables_dir, REGISTRATIONS), schema_file,
+                                 verbose=True)
     return spark.table(result.table)
 
 
@@ -160,7 +161,7 @@ def summary_document_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     read back as rows."""
     cfg, path = _export(spark, tables_dir, "documents")
     collection = f"{cfg.root}/documents/vehicle_summary"
-    stages.export_summary_documents(spark, path, collection, fmt="json")
+    stages.export_summary_documents(spark, path, collection, fmt="json", verbose=True)
     from lakestage.sinks.exports import read_documents
 
     return read_documents(spark, collection, DOCUMENT_SCHEMA)
@@ -308,14 +309,10 @@ def upsert_curated(spark: SparkSession, cfg: LayerConfig, records: DataFrame) ->
     table's current content, so they are staged there too before the table
     changes.
 
-    Only the model-year partitions the merge changes are rewritten: the years
-    of the incoming rows and of the stored rows they replace.  When the
-    incoming rows already span every stored year (read from the partition
-    listing, not the data), the whole table is merged and replaced in one
-    pass.  Otherwise the stored rows of the touched years are selected with a
-    broadcast of those years (at most one row per partition), so other years
-    are neither read nor written; if a touched year would end up empty, the
-    whole table is rewritten, because replacing partitions cannot remove one.
+    Only the model years that the merge changes are replaced: those of the
+    incoming rows and of the stored rows they take the place of.  A year left
+    without rows is replaced by nothing, which removes its files, and its
+    partition is dropped; other years are neither read nor written.
     """
     table = cfg.table("curated", stages.VEHICLE_TABLE)
     location = cfg.table_location("curated", stages.VEHICLE_TABLE)
@@ -323,18 +320,6 @@ def upsert_curated(spark: SparkSession, cfg: LayerConfig, records: DataFrame) ->
     curate(records).write.mode("errorifexists").parquet(f"{staging}/source")
     source = spark.read.parquet(f"{staging}/source")
     target = stages.curated_frame(spark, cfg)
-    stored_years = {int(r.partition.split("=", 1)[1]) for r in list_partitions(spark, table).collect()}
-    source_years = {r.model_year for r in source.select("model_year").distinct().collect()}
-
-    def replace_all(rows: DataFrame) -> int:
-        define_parquet_table(spark, table, CURATED_FIELDS, ["model_year"], location,
-                             overwrite_mode="static", replace=True)
-        return write_by_name(spark, rows.hint("rebalance", "model_year"), table)
-
-    if stored_years <= source_years:
-        merge_by_vehicle_id(target, source).write.mode("errorifexists").parquet(f"{staging}/merged")
-        return replace_all(spark.read.parquet(f"{staging}/merged"))
-
     ids = source.select("dol_vehicle_id").filter(F.col("dol_vehicle_id").isNotNull())
     touched = (
         target.join(ids, "dol_vehicle_id", "left_semi").select("model_year")
@@ -345,13 +330,15 @@ def upsert_curated(spark: SparkSession, cfg: LayerConfig, records: DataFrame) ->
     merge_by_vehicle_id(affected, source).write.mode("errorifexists").parquet(f"{staging}/touched")
     merged = spark.read.parquet(f"{staging}/touched")
     kept_years = {r.model_year for r in merged.select("model_year").distinct().collect()}
-    if touched_years <= kept_years:
-        define_parquet_table(spark, table, CURATED_FIELDS, ["model_year"], location,
-                             overwrite_mode="dynamic", replace=True)
-        return write_by_name(spark, merged.hint("rebalance", "model_year"), table)
-    target.filter(~F.col("model_year").isin(*touched_years)) \
-        .write.mode("errorifexists").parquet(f"{staging}/untouched")
-    return replace_all(spark.read.parquet(f"{staging}/untouched").unionByName(merged))
+    define_parquet_table(spark, table, CURATED_FIELDS, ["model_year"], location,
+                         overwrite_mode="dynamic", replace=True)
+    written = write_by_name(spark, merged.hint("rebalance", "model_year"), table)
+    nothing = ", ".join(f"CAST(NULL AS {t.simpleString()})" for c, t in CURATED_FIELDS if c != "model_year")
+    for year in sorted(touched_years - kept_years):
+        partition = f"PARTITION (model_year = {int(year)})"
+        spark.sql(f"INSERT OVERWRITE TABLE {table} {partition} SELECT {nothing} WHERE false")
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
+    return written
 
 
 def curated_upsert_by_vehicle_id(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,7 +107,7 @@ def _resume_point(spark: SparkSession, cfg: LayerConfig) -> tuple[int, int, int]
 
 
 def run_pipeline(
-    spark: SparkSession, cfg: LayerConfig, lines: DataFrame, settings: PipelineSettings,
+    spark: SparkSession, cfg: LayerConfig, source: str | DataFrame, settings: PipelineSettings,
     verbose: bool = False,
 ) -> list[StageResult]:
     """Run (or resume) the six stages; returns the results of the stages run."""
@@ -116,7 +116,7 @@ def run_pipeline(
     csv_path = f"{csv_folder}/{settings.csv_file_name}"
     raw, landing, curated = (f"{ns(x)}.{VEHICLE_TABLE}" for x in ("workload", "landing", "curated"))
     steps: dict[str, Callable[[], StageResult]] = {
-        "workload": lambda: load_raw(spark, cfg, lines, verbose=verbose),
+        "workload": lambda: load_raw(spark, cfg, source, verbose=verbose),
         "landing": lambda: load_landing(spark, cfg, raw, settings.schema_file, verbose=verbose),
         "curated": lambda: load_curated(spark, cfg, landing, verbose=verbose),
         "functional": lambda: load_summary(spark, cfg, curated, verbose=verbose),

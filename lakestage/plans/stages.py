@@ -30,6 +30,7 @@ from lakestage.catalog.layers import (
 from lakestage.operators.cleaning import curate
 from lakestage.operators.summaries import vehicle_summary
 from lakestage.schemas import (
+    RAW_SCHEMA,
     CURATED_FIELDS,
     CURATED_SCHEMA,
     REGISTRATION_COLUMNS,
@@ -47,7 +48,7 @@ from lakestage.sinks.tables import (
     refresh_partitioned,
 )
 from lakestage.sources.extracts import parse_registrations
-from lakestage.sources.files import read_csv_inferred, read_partitioned_parquet
+from lakestage.sources.files import read_csv, read_csv_inferred, read_partitioned_parquet
 
 log = logging.getLogger(__name__)
 
@@ -87,9 +88,15 @@ def _show(df: DataFrame, n: int, verbose: bool) -> None:
         df.show(n, truncate=False)
 
 
-def load_raw(spark: SparkSession, cfg: LayerConfig, lines: DataFrame, verbose: bool = False) -> StageResult:
-    """Parse delivered extract lines into the raw delimited table (full replace)."""
-    parsed = parse_registrations(lines)
+def load_raw(
+    spark: SparkSession, cfg: LayerConfig, source: str | DataFrame, verbose: bool = False,
+) -> StageResult:
+    """Load CSV files (a path), or a table of delivered lines, into the raw delimited
+    table (full replace)."""
+    if isinstance(source, str):
+        parsed = read_csv(spark, source, RAW_SCHEMA)
+    else:
+        parsed = parse_registrations(source)
     create_layer(spark, cfg, "workload")
     table = cfg.table("workload", VEHICLE_TABLE)
     define_text_table(spark, table, REGISTRATION_FIELDS, cfg.table_location("workload", VEHICLE_TABLE))

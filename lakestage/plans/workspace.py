@@ -1,15 +1,12 @@
 """Where jobs write: a fresh folder under the cluster's shared work folder.
 
 The shared folder is the session's ``spark.checkpoint.dir``, which a cluster
-points at storage every executor can reach.  A local session without one gets
-a new temporary folder, set as its checkpoint folder; on a cluster a missing
-setting is an error, because a machine-local folder would lose data when an
-executor goes away.
+points at storage every executor can reach.  A missing setting is an error,
+because a machine-local folder would lose data when an executor goes away.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,15 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if root:
         return root.rstrip("/")
-    master = spark.conf.get("spark.master", "")
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"set {CHECKPOINT_SETTING} to a folder on shared storage before running jobs"
-        )
-    root = tempfile.mkdtemp(prefix="lakestage-")
-    spark.conf.set(CHECKPOINT_SETTING, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    raise RuntimeError(
+        f"set {CHECKPOINT_SETTING} to a folder on shared storage when the session is built")
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:

@@ -3,9 +3,7 @@
 A delivered file arrives as rows ``(file_name, line_no, line, extract_date,
 arrived_at)``.  Line 1 of each file is a header; the rest are comma-separated
 registrations bound to the 16 raw columns by position.  Parsing is a narrow,
-per-row projection: each executor parses the lines it scanned, and the only
-exchange is a round-robin spread when the input scans in fewer splits than
-there are cores (see :func:`spread`).
+per-row projection: each task parses the lines it scanned, without an exchange.
 """
 
 from __future__ import annotations
@@ -38,32 +36,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
     """
     text = strip_one_cr(F.col("line"))
     kept = lines.filter(F.col("line_no") > 1).withColumn("text", text).filter(F.col("text") != F.lit(""))
-    return with_tokens(spread(kept))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Redistribute rows over all cores when the input arrives in fewer splits.
-
-    Parsing is CPU-bound.  An input held in one large Parquet row group, or
-    one unsplittable compressed file, scans as a single task and would parse
-    on one core; then a round-robin exchange spreads it.  The exchange moves
-    the whole input, so it is used only when at most a quarter of the cores
-    would otherwise work; inputs that scan in more splits are left alone.
-    """
-    if df.isStreaming or _has_exchange(df):
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 <= cores:
-        return df.repartition(cores)
-    return df
-
-
-def _has_exchange(df: DataFrame) -> bool:
-    """True when the physical plan already shuffles.  Such a frame is left
-    alone: its partitions are set by the shuffle, and asking an adaptive plan
-    for them would run the shuffle stages ahead of time."""
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    return "Exchange" in plan or "AdaptiveSparkPlan" in plan
+    return with_tokens(kept)
 
 
 def with_tokens(df: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def read_csv(
     """Delimited files bound to ``schema`` by position; the header is skipped.
 
     Permissive: a malformed number becomes null, short rows are padded with
-    nulls and extra fields are dropped.  Outer spaces are kept.
+    nulls and extra fields are dropped.  Outer spaces are kept, and a quoted
+    empty field is blank text, not null.
     """
     return (
         spark.read.schema(schema)
@@ -36,6 +37,7 @@ def read_csv(
         .option("quote", '"').option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .option("enforceSchema", "true").option("mode", "PERMISSIVE")
+        .option("nullValue", "\u0001").option("emptyValue", "")
         .csv(path)
     )
 
@@ -49,6 +51,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.option("header", "true").option("inferSchema", "true")
         .option("quote", '"').option("escape", '"')
+        .option("nullValue", "\u0001").option("emptyValue", "")  # quoted blank text is not null
         .csv(path)
     )
 

@@ -28,20 +28,18 @@ from lakestage.sources.extracts import parse_registrations
 INGEST_TAGS = ["file_name", "line_no"]
 
 
-def delivered_lines(spark: SparkSession, inbox: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of delivered lines; ``files_per_batch`` inbox files per micro-batch,
-    oldest first."""
-    return (
-        spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(inbox)
-    )
+def delivered_lines(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of delivered lines, oldest files first; a micro-batch takes all inbox
+    files that have arrived, or at most ``files_per_batch``."""
+    stream = spark.readStream.schema(LINES_SCHEMA).option("latestFirst", "false")
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(inbox)
 
 
 def start_ingest(
     spark: SparkSession, inbox: str, table_path: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Append each delivered data line, parsed and tagged with its file and
     line number, to the raw table at ``table_path``.
@@ -60,7 +58,7 @@ def start_ingest(
 
 def start_summary(
     spark: SparkSession, inbox: str, summary_path: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the vehicle summary of all delivered lines current at ``summary_path``.
 

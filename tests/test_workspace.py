@@ -1,9 +1,8 @@
-"""Where jobs write, and when line parsing is spread over the cores."""
+"""Where jobs write."""
 
 from __future__ import annotations
 
 from lakestage.plans.workspace import CHECKPOINT_SETTING, new_deployment, new_run_folder, shared_root
-from lakestage.sources.extracts import spread
 
 
 def test_runs_write_beneath_the_shared_folder(spark):
@@ -13,13 +12,3 @@ def test_runs_write_beneath_the_shared_folder(spark):
     assert a != b and a.startswith(root + "/") and b.startswith(root + "/")
     cfg = new_deployment(spark, "x", env="Ev", username="User")
     assert cfg.root.startswith(root + "/") and cfg.namespace("curated") == "ev_curated"
-
-
-def test_spread_only_when_cores_would_idle(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(1000).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == (cores if cores >= 4 else 1)
-    many = spark.range(0, 1000, 1, max(cores, 1))
-    assert spread(many).rdd.getNumPartitions() == many.rdd.getNumPartitions()
-    shuffled = spark.range(1000).repartition(2, "id")
-    assert spread(shuffled) is shuffled
