@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestage.functions.csvline import strip_one_cr
+from lakestage.functions.csvline import is_integer_text, strip_one_cr
 from lakestage.functions.text import upper_text
 from lakestage.operators.sequences import with_predecessor
-from lakestage.schemas import REGISTRATION_COLUMNS
+from lakestage.schemas import INTEGER_COLUMNS, REGISTRATION_COLUMNS
 from lakestage.sources.extracts import (
-    LINE_TAGS,
     data_lines,
+    field,
+    LINE_TAGS,
     malformed_reason,
     parse_registrations,
     with_tokens,
@@ -194,3 +195,26 @@ __all__ = [
     "late_files",
     "latest_records",
 ]
+
+
+def field_drift(lines: DataFrame) -> DataFrame:
+    """Per file and field, the share of data lines without a value and with a malformed
+    number; both are null for a file without data lines."""
+    per_line = with_tokens(lines.withColumn("text", strip_one_cr(F.col("line"))))
+    is_data = (F.col("line_no") > 1) & (F.col("text") != F.lit(""))
+    fields = []
+    for pos, name in enumerate(REGISTRATION_COLUMNS):
+        value, bad = field(F.col("tokens"), pos), F.lit(False)
+        missing = value.isNull()
+        if name in INTEGER_COLUMNS:
+            missing = F.coalesce(value == F.lit(""), F.lit(True))
+            bad = ~missing & ~is_integer_text(value, INTEGER_COLUMNS[name])
+        fields.append(F.struct(
+            F.lit(name).alias("column_name"),
+            (F.count_if(is_data & missing) / F.nullif(F.count_if(is_data), F.lit(0))).alias("null_share"),
+            (F.count_if(is_data & bad) / F.nullif(F.count_if(is_data), F.lit(0))).alias("bad_number_share")))
+    per_file = per_line.groupBy("file_name").agg(
+        F.max("extract_date").alias("extract_date"), F.count_if(is_data).alias("data_lines"),
+        F.array(*fields).alias("fields"))
+    return per_file.select("file_name", "extract_date", "data_lines", F.inline("fields")).select(
+        "file_name", "column_name", "extract_date", "data_lines", "null_share", "bad_number_share")

@@ -60,3 +60,9 @@ def vehicle_id_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extracts.first_deliveries(
         read_table(spark, tables_dir, LINES), read_table(spark, tables_dir, "ev_registrations")
     )
+
+
+def extract_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values and malformed numbers per field of each delivered file, to catch a
+    supplier changing its export."""
+    return extracts.field_drift(read_table(spark, tables_dir, LINES))

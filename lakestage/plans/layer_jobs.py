@@ -95,6 +95,16 @@ def curated_partition_listing(spark: SparkSession, tables_dir: str) -> DataFrame
     return list_partitions(spark, result.table)
 
 
+def curated_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and data files of each curated model year after a full load, to watch small
+    files and skewed years."""
+    cfg, _ = _curated(spark, tables_dir, "curated-sizes")
+    per_file = stages.curated_frame(spark, cfg).groupBy(
+        "model_year", F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy("model_year").agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("files"))
+
+
 def curated_year_scan(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
     """One model year of the curated table; the filter prunes to its folder."""
     cfg, _ = _curated(spark, tables_dir, "curated-year")
