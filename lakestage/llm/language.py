@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestage.llm.batches import held, map_text, text_slices, texts
+from lakestage.llm.batches import held, map_text, spans, text_slices, texts
 from lakestage.llm.chunks import key_numbers, number_keys
 from lakestage.llm.sampling import sample_by_label
 
@@ -29,27 +29,71 @@ MODEL_TEXTS = 3_000  # labelled texts per language
 MODEL_ENTRIES = 20_000  # words, and n-grams of each length, per language
 UNSEEN = -16.0  # natural log frequency of what a language lacks
 UNKNOWN = "und"
-CACHE_SCORES = 2_500_000
+CACHE_SCORES = 1_000_000
 LETTERS = regex.compile(r"\p{L}+")
+BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _codes(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all strings in one array, and the length of each."""
+    codes = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    return codes.astype(np.uint64), np.fromiter(map(len, parts), np.int64, len(parts))
+
+
+def _word_hashes(words: list[str]) -> np.ndarray:
+    """A 64-bit hash of each (non-empty) word: its code points as digits of a number."""
+    codes, sizes = _codes(words)
+    if not len(sizes):
+        return np.empty(0, np.uint64)
+    powers = np.cumprod(np.full(sizes.max(), BASE))
+    return np.add.reduceat(codes * powers[spans(np.zeros_like(sizes), sizes)],
+                           np.cumsum(sizes) - sizes)
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language of words (length 0) and of n-grams by their length."""
+    """Log frequencies per language of words (length 0) and of n-grams by their length.
 
-    languages: list[str]
-    scores: list[dict[str, np.ndarray]]
+    ``keys`` holds the sorted hashes for each length, ``scores`` a row for each of them.
+    """
 
-    def word(self, word: str) -> np.ndarray | None:
-        found = self.scores[0].get(word)
-        padded = f" {word} "
+    languages: list[str]
+    keys: list[np.ndarray]
+    scores: list[np.ndarray]
+
+    def find(self, length: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are known, and the rows of scores of those."""
+        keys = self.keys[length]
+        if not len(keys):
+            return np.zeros(len(hashes), bool), np.empty(0, np.int64)
+        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+        known = keys[at] == hashes
+        return known, at[known]
+
+    def words(self, words: list[str]) -> np.ndarray:
+        """Scores of each word; zeros for one without any known character."""
+        out = np.zeros((len(words), len(self.languages)), np.float32)
+        known, rows = self.find(0, _word_hashes(words))
+        out[known] = self.scores[0][rows]
+        unseen = np.flatnonzero(~known)
+        codes, sizes = _codes([f" {words[i]} " for i in unseen])
+        starts = np.cumsum(sizes) - sizes
         for n in range(LONGEST_GRAM, 0, -1):
-            if found is not None:
+            if not len(unseen):
                 break
-            known = [s for i in range(len(padded) - n + 1)
-                     if (s := self.scores[n].get(padded[i:i + n])) is not None]
-            found = np.mean(known, axis=0) if known else None
-        return found
+            ends = len(codes) - n + 1
+            hashes = sum(codes[k:k + ends] * power
+                         for k, power in enumerate(np.cumprod(np.full(n, BASE))))
+            counts = np.maximum(sizes - n + 1, 0)
+            known, rows = self.find(n, hashes[spans(starts, counts)])
+            word = np.repeat(np.arange(len(unseen)), counts)[known]
+            found = np.bincount(word, minlength=len(unseen))
+            some = found > 0
+            for k in range(len(self.languages)):
+                total = np.bincount(word, self.scores[n][rows, k], len(unseen))
+                out[unseen[some], k] = total[some] / found[some]
+            unseen, starts, sizes = unseen[~some], starts[~some], sizes[~some]
+        return out
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -81,13 +125,18 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     table = frequent.toArrow().to_pydict()
     languages = sorted(set(table["label"]))
     number = {name: i for i, name in enumerate(languages)}
-    scores: list[dict] = [{} for _ in range(LONGEST_GRAM + 1)]
-    for label, size, entry, score in zip(*table.values()):
-        own = scores[size].get(entry)
-        if own is None:
-            own = scores[size][entry] = np.full(len(languages), UNSEEN, np.float32)
-        own[number[label]] = score
-    return LanguageModel(languages, scores)
+    label = np.array([number[x] for x in table["label"]], np.int64)
+    size, score = np.array(table["size"], np.int64), np.array(table["score"], np.float32)
+    hashes = _word_hashes(table["entry"])
+    keys, scores = [], []
+    for n in range(LONGEST_GRAM + 1):
+        own = size == n
+        found, row = np.unique(hashes[own], return_inverse=True)
+        rows = np.full((len(found), len(languages)), UNSEEN, np.float32)
+        rows[row, label[own]] = score[own]
+        keys.append(found)
+        scores.append(rows)
+    return LanguageModel(languages, keys, scores)
 
 
 class _Reader:
@@ -100,15 +149,14 @@ class _Reader:
     def _clear(self) -> None:
         self.rows, self.sums = key_numbers(), np.zeros((0, self.width), np.float32)
 
-    def _chunk(self, chunk: str) -> np.ndarray:
-        """Sum of scores, and the number of words with letters."""
-        total = np.zeros(self.width, np.float32)
-        for word in LETTERS.findall(chunk.lower()):
-            found = self.model.word(word)
-            total[-1] += 1
-            if found is not None:
-                total[:-1] += found
-        return total
+    def _chunks(self, chunks: list[str]) -> np.ndarray:
+        """Per chunk the sum of its words' scores, and the number of its words."""
+        words = [LETTERS.findall(c.lower()) for c in chunks]
+        counts = np.fromiter(map(len, words), np.int64, len(words))
+        chunk = np.repeat(np.arange(len(words)), counts)
+        scores = self.model.words([w for own in words for w in own])
+        return np.stack([*(np.bincount(chunk, s, len(words)) for s in scores.T), counts],
+                        axis=1).astype(np.float32)
 
     def read(self, texts: list[str]) -> dict[str, pa.Array]:
         if len(self.rows) * self.width > CACHE_SCORES:
@@ -116,7 +164,7 @@ class _Reader:
         chunks = [t.split(" ") for t in texts]
         rows, new = number_keys(self.rows, [c for own in chunks for c in own])
         if new:
-            self.sums = np.concatenate([self.sums, np.stack([self._chunk(c) for c in new])])
+            self.sums = np.concatenate([self.sums, self._chunks(new)])
         starts = np.cumsum([0, *map(len, chunks)])[:-1]
         sums = np.add.reduceat(self.sums[rows], starts, axis=0, dtype=np.float64)
         n = sums[:, -1:]
