@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakestage.operators import extracts, runs
+from lakestage.operators import extracts, history, runs
 from lakestage.sources.files import read_table
 
 LINES = "ev_csv_lines"
@@ -66,3 +66,13 @@ def extract_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values and malformed numbers per field of each delivered file, to catch a
     supplier changing its export."""
     return extracts.field_drift(read_table(spark, tables_dir, LINES))
+
+
+def vehicle_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each vehicle's record, with the extract dates it was valid between."""
+    return history.record_versions(read_table(spark, tables_dir, LINES))
+
+
+def fleet_by_extract_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles and mean range per state and type, as known at each extract date."""
+    return history.fleet_by_date(read_table(spark, tables_dir, LINES))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakestage.operators import (
     distributions,
+    estimates,
     profiling,
     rankings,
     reconciliation,
@@ -19,7 +20,7 @@ from lakestage.operators import (
     summaries,
     trends,
 )
-from lakestage.operators.cleaning import clean_registrations, rule_counts
+from lakestage.operators.cleaning import clean_registrations, curate, rule_counts
 from lakestage.operators.extracts import data_line_ids
 from lakestage.sources.files import read_table
 
@@ -201,3 +202,8 @@ def summary_year_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def utility_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each single electric utility among a state's kept vehicles."""
     return summaries.utility_share_by_state(kept(spark, tables_dir))
+
+
+def missing_range_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated registrations with an estimate where the electric range was never researched."""
+    return estimates.estimate_ranges(curate(registrations(spark, tables_dir)))
