@@ -4,10 +4,12 @@ All steps are DataFrame expressions.  Equal lines are first reduced to one by
 hash.  A line stands for its character shingles, twelve characters from the
 start of each word (in scripts without spaces: from any character).  Its
 signature holds the smallest hashes of these; neighbours among them form bands.
-Lines that agree in a band are compared with the smallest and the largest line
-of that band by the exact Jaccard similarity of all their shingles.  Distributed
-union-find ties similar lines together, and the first occurrence by document id
-and line number stays.  Lines too short for a shingle only match word for word.
+All lines that agree in a band are compared by the exact Jaccard similarity of
+their shingles: first with one line of the band, then, where that leaves more
+than one component, with the lines of the other components.  Large bands are cut
+into blocks, and each pair of blocks is one unit of work.  Distributed union-find
+ties similar lines together, and the first occurrence by document id and line
+number stays.  Lines too short for a shingle only match word for word.
 
 Blank lines always stay.  Null texts stay null.  Rows that share an id count as
 one document: a line kept at some place stays in all of them.
@@ -24,6 +26,8 @@ SHINGLE = 12
 #: Nine hashes give eight bands of two: lines that share four fifths of their shingles miss
 #: two shared neighbours in a row with a chance of 0.4 percent.
 SMALLEST = 9
+#: Lines in a block: two blocks are compared in one unit of work.
+BLOCK = 200
 #: Shingles that begin after anything but an ASCII letter or digit.
 STARTS = rf"(?s)(?<![A-Za-z0-9])(?=(\S.{{{SHINGLE - 1}}}))"
 
@@ -35,12 +39,10 @@ def shingles(line: Column) -> Column:
 
 
 def jaccard(left: Column, right: Column) -> Column:
-    """Exact similarity of two lines' shingles; each set is made once."""
-    sets = F.array(F.struct(shingles(left).alias("a"), shingles(right).alias("b")))
-    counts = F.transform(sets, lambda s: F.struct(
-        F.size(F.array_intersect(s["a"], s["b"])).alias("common"),
-        (F.size(s["a"]) + F.size(s["b"])).alias("both")))
-    return F.transform(counts, lambda n: n["common"] / (n["both"] - n["common"]))[0]
+    """Exact similarity of two sets of shingles."""
+    sizes = F.array(F.struct(F.size(F.array_intersect(left, right)).alias("common"),
+                             (F.size(left) + F.size(right)).alias("both")))
+    return F.transform(sizes, lambda n: n["common"] / (n["both"] - n["common"]))[0]
 
 
 def signature(line: Column) -> Column:
@@ -59,33 +61,111 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumn("key", F.xxhash64("line"))
 
 
-def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
+def _texts(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """``key`` and ``line`` of the lines whose keys are asked for."""
+    return lines.select("key", "line").join(keys.select("key").distinct(), "key").groupBy("key").agg(
+        F.first("line").alias("line"))
+
+
+def _linked_to_first(lines: DataFrame, shared: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) of lines that are similar to the first line of a band of theirs."""
+    pairs = shared.where("key <> low").select(F.col("low").alias("a"), F.col("key").alias("b")).distinct()
+    texts = _texts(lines, shared)
+    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("left")), "a")
+            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("right")), "b"))
+    # Each set is made once for a pair.
+    sets = F.array(F.struct(shingles(F.col("left")).alias("a"), shingles(F.col("right")).alias("b")))
+    return both.where(F.transform(sets, lambda s: jaccard(s["a"], s["b"]) >= similarity)[0]).select("a", "b")
+
+
+def _units(shared: DataFrame, tied: DataFrame, rows: int) -> DataFrame:
+    """Lines of bands that are not yet in one component, once for each unit of work of theirs.
+
+    The lines apart from the first line's component are compared with each other
+    and with that component; its own lines need no comparison.  ``side`` is 0 for
+    both sides of a unit, 1 for left and 2 for right.
+    """
+    first = tied.select(F.col("node").alias("low"), F.col("component").alias("main"))
+    placed = (shared.join(tied.withColumnRenamed("node", "key"), "key", "left").join(first, "low", "left")
+              .select("band", "key", F.coalesce("component", "key").alias("component"),
+                      F.coalesce("main", "low").alias("main"))
+              .withColumn("apart", F.col("component") != F.col("main")))
+    # In a band of two, the lines have been compared already.
+    sizes = placed.groupBy("band").agg(F.count("*").alias("n"), F.count_if("apart").alias("others")).where(
+        "n > 2 and others > 0")
+    few = F.col("n") <= rows
+    sized = placed.join(sizes, "band").select(
+        "band", "key", "component", "apart",
+        F.when(few, 1).otherwise(F.ceil(F.col("others") / rows)).alias("blocks"),
+        F.when(few, 0).otherwise(F.ceil((F.col("n") - F.col("others")) / rows)).alias("main_blocks"))
+    spread = F.xxhash64("key", F.lit(1))
+    own = F.when(F.col("apart") | (F.col("main_blocks") == 0), F.pmod(spread, "blocks")).otherwise(
+        F.col("blocks") + F.pmod(spread, F.greatest("main_blocks", F.lit(1))))
+    met = F.col("blocks") + F.when(F.col("apart"), F.col("main_blocks")).otherwise(0)
+    dealt = sized.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
+    return dealt.select("key", "component", side.alias("side"), F.xxhash64(
+        "band", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
+
+
+def _ties(members: Column, similarity: float) -> Column:
+    """Components (a, b) that similar lines of a unit tie together.
+
+    Lines already in one component are not compared, so a group of near copies
+    takes few comparisons and gives one tie for each of its components.
+    """
+    def root(roots: Column, member: Column) -> Column:
+        return F.get(roots, member["at"])
+
+    def alike(a: Column, b: Column) -> Column:
+        small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+        return (small / large >= similarity) & (jaccard(a, b) >= similarity)
+
+    def ties(all_: Column) -> Column:
+        def step(roots: Column, left: Column) -> Column:
+            near = F.filter(all_, lambda x: (
+                ((x["side"] == 2) | ((x["side"] == 0) & (x["at"] > left["at"])))
+                & (root(roots, x) != root(roots, left)) & alike(left["set"], x["set"])))
+            found = F.array(F.transform(near, lambda x: root(roots, x)))
+            return F.transform(found, lambda f: F.when(F.size(f) == 0, roots).otherwise(F.transform(
+                roots, lambda r: F.when(F.array_contains(f, r), root(roots, left)).otherwise(r))))[0]
+
+        before = F.transform(all_, lambda x: x["component"])
+        after = F.aggregate(F.filter(all_, lambda x: x["side"] != 2), before, step)
+        return F.array_distinct(F.filter(F.zip_with(before, after, lambda a, b: F.struct(
+            a.alias("a"), b.alias("b"))), lambda t: t["a"] != t["b"]))
+
+    sets = F.transform(members, lambda x, i: F.struct(
+        i.alias("at"), x["component"].alias("component"), x["side"].alias("side"),
+        shingles(x["line"]).alias("set")))
+    return F.transform(F.array(sets), ties)[0]
+
+
+def similar_lines(lines: DataFrame, similarity: float, rows: int = BLOCK) -> DataFrame:
     """``node`` and ``component`` of different lines that are tied by similarity."""
     signed = lines.select("key", signature(F.col("line")).alias("bands"))
     distinct = signed.groupBy("key").agg(F.first("bands").alias("bands"))
-    members = distinct.select("key", F.explode("bands").alias("band"))
+    members = distinct.select("key", F.explode(F.array_distinct("bands")).alias("band"))
     ends = members.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where(
         "low < high")
-    pairs = members.join(ends, "band").select(
-        "key", F.explode(F.array("low", "high")).alias("other")).where("key <> other").select(
-        F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct().checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = lines.select("key", "line").join(wanted, "key").groupBy("key").agg(
-        F.first("line").alias("line"))
-    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("left")), "a")
-            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("right")), "b"))
-    return connected_components(both.where(
-        jaccard(F.col("left"), F.col("right")) >= similarity).select("a", "b"))
+    shared = members.join(ends, "band").select("band", "key", "low").checkpoint()
+    tied = connected_components(_linked_to_first(lines, shared, similarity))
+    units = _units(shared, tied, rows).checkpoint()
+    grouped = units.join(_texts(lines, units), "key").groupBy("unit").agg(
+        F.collect_list(F.struct("component", "side", "line")).alias("members"))
+    ties = grouped.select(F.explode(_ties(F.col("members"), similarity)).alias("tie")).select("tie.*")
+    return connected_components(tied.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                                .unionByName(ties))
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
+                text_col: str = "text", block_rows: int = BLOCK) -> DataFrame:
     """The rows of ``docs`` with repeated lines taken out of ``text_col``.
 
     Adds ``removed_lines``, the places (from 0) of the lines taken out.
     """
     lines = _lines(docs, id_col, text_col)
-    tied = similar_lines(lines, similarity).select(F.col("node").alias("key"), "component")
+    tied = similar_lines(lines, similarity, block_rows).select(F.col("node").alias("key"), "component")
     place = F.struct("doc", "place")
     seen = lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     grouped = seen.join(tied, "key", "left").withColumn("component", F.coalesce("component", "key"))
