@@ -1,9 +1,9 @@
 """Removes lines that repeat, word for word or nearly, across a corpus.
 
 All steps are DataFrame expressions.  Equal lines are first reduced to one by
-hash.  A line stands for its character shingles, twelve characters from the
-start of each word (in scripts without spaces: from any character).  Its
-signature holds the smallest hashes of these; neighbours among them form bands.
+hash.  A line stands for its shingles, five characters from every position.  Its
+signature holds the smallest hashes of longer shingles from some positions;
+neighbours among them form bands.
 All lines that agree in a band are compared by the exact Jaccard similarity of
 their shingles: first with one line of the band, then, where that leaves more
 than one component, with the lines of the other components.  Large bands are cut
@@ -22,19 +22,22 @@ from pyspark.sql import functions as F
 
 from lakestage.llm.components import connected_components
 
-SHINGLE = 12
-#: Nine hashes give eight bands of two: lines that share four fifths of their shingles miss
-#: two shared neighbours in a row with a chance of 0.4 percent.
+#: Shingles of this many characters, from every position, say how similar two lines are.
+SHINGLE = 5
+EVERY = rf"(?s)(?=(.{{{SHINGLE}}}))"
+#: Longer ones go into signatures, from a part of the positions that the character before
+#: chooses: the line's start, and after anything but most ASCII letters and digits.
+CHOSEN = r"(?s)(?<![b-zB-Z1-9])(?=(.{8}))"
+#: Nine hashes give eight bands of two: of lines with a few changed characters that share four
+#: fifths of their shingles or more, over 99 percent have a band in common.
 SMALLEST = 9
 #: Lines in a block: two blocks are compared in one unit of work.
 BLOCK = 200
-#: Shingles that begin after anything but an ASCII letter or digit.
-STARTS = rf"(?s)(?<![A-Za-z0-9])(?=(\S.{{{SHINGLE - 1}}}))"
 
 
-def shingles(line: Column) -> Column:
+def shingles(line: Column, pattern: str = EVERY) -> Column:
     """Hashes of a line's different shingles."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(STARTS), 1),
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(pattern), 1),
                                         lambda s: F.xxhash64(s)))
 
 
@@ -46,8 +49,8 @@ def jaccard(left: Column, right: Column) -> Column:
 
 
 def signature(line: Column) -> Column:
-    """A hash for each band; an empty array for a line without a long enough word start."""
-    smallest = F.slice(F.sort_array(shingles(line)), 1, SMALLEST)
+    """A hash for each band; an empty array for a line too short for one."""
+    smallest = F.slice(F.sort_array(shingles(line, CHOSEN)), 1, SMALLEST)
     # A lone hash is a band by itself; otherwise the last one has no partner.
     return F.transform(F.array(smallest), lambda h: F.slice(
         F.zip_with(h, F.slice(h, 2, SMALLEST), lambda a, b: F.xxhash64(a, b)),
