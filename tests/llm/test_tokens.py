@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lakestage.llm import bpe, packing, rans, token_counts, token_files
 from lakestage.llm.chunks import read_tokenizer
 
@@ -133,6 +134,16 @@ def test_packed_pieces_are_gapless_and_whole(docs):
         assert [o for o, _ in sorted(own)] == ends[:-1].tolist() and ends[-1] <= 64
 
 
+def test_packed_sequences_hold_their_tokens(spark, docs):
+    packed = corpus_pipeline.packed_sequences(spark, docs, "").collect()
+    found: dict = {}
+    for r in sorted(packed, key=lambda r: r["piece"]):
+        found[r["doc_id"]] = found.get(r["doc_id"], b"") + r["ids"]
+    for i, ids in enumerate(ids_of("byte_bpe_50k.json")):
+        if i >= 4:  # the first four rows share ids
+            assert np.frombuffer(found[i], "<u4").tolist() == [*ids, 2]
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     tokenizer = read_tokenizer("byte_bpe_50k.json")
