@@ -81,7 +81,8 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document and whether it passes the quality rules."""
-    measured = quality_rules.measure_quality(documents(spark, tables_dir).select("doc_id", "text"))
+    docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
+    measured = quality_rules.measure_quality(docs, lang_col="lang")
     return measured.select("doc_id", *(f"quality.{name}" for name in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "kept")))

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakestage.llm.batches import held, map_text, spans, text_slices, texts
 from lakestage.llm.chunks import key_numbers, number_keys
@@ -196,13 +197,18 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5,
                     text_col: str = "text") -> DataFrame:
-    """The rows in a language of the model, unless the belief in it is below ``least_score``."""
-    reader = _reader(docs, model)
+    """The rows in a language of the model, unless the belief in it is below ``least_score``.
+
+    Adds that language as ``lang_pred`` (replacing one).
+    """
+    docs, reader = docs.drop("lang_pred"), _reader(docs, model)
 
     def run(batches):
         for part in text_slices(batches, text_col):
             found = reader().read(texts(part, text_col))
-            yield part.filter(pc.and_(pc.not_equal(found["lang_pred"], UNKNOWN),
+            told = pa.RecordBatch.from_arrays([*part.columns, found["lang_pred"]],
+                                              [*part.schema.names, "lang_pred"])
+            yield told.filter(pc.and_(pc.not_equal(found["lang_pred"], UNKNOWN),
                                       pc.greater_equal(found["score"], least_score)))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("lang_pred", StringType())]))

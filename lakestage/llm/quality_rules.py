@@ -17,7 +17,8 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-#: Frequent function words of English, French, Spanish and German.
+#: Frequent function words of these languages: English, French, Spanish and German.
+STOP_WORD_LANGUAGES = ("en", "fr", "es", "de")
 STOP_WORDS = (
     "the of and to in is that it for was on are as with be at by this have from or an "
     "le la les de des du et un une en est que qui dans pour par sur au avec ce pas plus "
@@ -77,11 +78,13 @@ def _covered(windows: Column) -> Column:
                 .otherwise(_let(places(w), length)))
 
 
-def measure_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def measure_quality(docs: DataFrame, text_col: str = "text",
+                    lang_col: str | None = None) -> DataFrame:
     """Adds a struct ``quality`` (replacing one): counts, ratios, ``base_failed`` and ``kept``.
 
     A row is kept if it passes the base rule (enough words, few repeated
-    windows) and every line of ``THRESHOLDS``.
+    windows) and every line of ``THRESHOLDS``.  Rows whose ``lang_col`` names a
+    language without stop words here need none; rows of unknown language do.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
     count = lambda pattern: F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
@@ -111,14 +114,18 @@ def measure_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "duplicate_line_ratio", share("n_dup_lines", "n_lines")).withField(
         "base_failed", (q["n_words"] < MIN_WORDS)
         | (100 * q["n_repeat_words"] > MAX_REPEAT_PERCENT * q["n_words"])))
-    within = [q[name] >= low for name, low, _ in THRESHOLDS if low is not None]
+    unlisted = F.lit(False) if lang_col is None else F.coalesce(
+        ~docs[lang_col].isin(*STOP_WORD_LANGUAGES), F.lit(False))
+    within = [(q[name] >= low) | unlisted if name == "stop_word_ratio" else q[name] >= low
+              for name, low, _ in THRESHOLDS if low is not None]
     within += [q[name] <= high for name, _, high in THRESHOLDS if high is not None]
     return measured.withColumn("quality", q.withField(
         "kept", reduce(Column.__and__, within, ~q["base_failed"])))
 
 
-def keep_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def keep_quality(docs: DataFrame, text_col: str = "text", lang_col: str | None = None) -> DataFrame:
     """The rows that pass all rules, with their own columns."""
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"),
-                       docs[text_col].alias("text"))
-    return measure_quality(rows).where("quality.kept").select("row.*")
+                       docs[text_col].alias("text"),
+                       (F.lit(None).cast("string") if lang_col is None else docs[lang_col]).alias("lang"))
+    return measure_quality(rows, lang_col="lang").where("quality.kept").select("row.*")
