@@ -1,8 +1,8 @@
 """Jobs over a folder of corpus tables: each takes ``(spark, tables_dir)``.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source),
-``embeddings.parquet`` (vec_id, embedding) and ``labels.parquet`` (doc_id,
-quality).  Intermediate files go beneath ``spark.checkpoint.dir``.
+``embeddings.parquet`` (vec_id, embedding), ``labels.parquet`` (doc_id, quality)
+and ``pages.parquet`` (page_id, url, html).  Intermediate files go beneath ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestage.llm import (
-    bpe, embedding_links, language, line_dedup, packing, quality_rules,
+    bpe, embedding_links, language, line_dedup, packing, page_text, quality_rules,
     quality_scores, shingle_join, token_counts, token_files)
 from lakestage.llm.chunks import read_tokenizer
 from lakestage.llm.sampling import remainder
@@ -102,3 +102,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document's text without lines that it or others hold already, and their places."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
     return line_dedup.dedup_lines(docs)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page, without menus, adverts, comments and the like."""
+    return page_text.extract_main_text(spark.read.parquet(f"{tables_dir}/pages.parquet"))
