@@ -30,7 +30,6 @@ from lakestage.catalog.layers import (
 from lakestage.operators.cleaning import curate
 from lakestage.operators.summaries import vehicle_summary
 from lakestage.schemas import (
-    RAW_SCHEMA,
     CURATED_FIELDS,
     CURATED_SCHEMA,
     REGISTRATION_COLUMNS,
@@ -47,8 +46,8 @@ from lakestage.sinks.tables import (
     overwrite_text,
     refresh_partitioned,
 )
-from lakestage.sources.extracts import parse_registrations
-from lakestage.sources.files import read_csv, read_csv_inferred, read_partitioned_parquet
+from lakestage.sources.extracts import parse_registrations, read_csv
+from lakestage.sources.files import SourceMissing, read_csv_inferred, read_partitioned_parquet
 
 log = logging.getLogger(__name__)
 
@@ -57,10 +56,6 @@ SUMMARY_TABLE = "vehicle_resumen_estatal"
 PARTITION_COLUMN = "model_year"
 
 
-class SourceMissing(RuntimeError):
-    """A stage's source table does not exist; its target was left untouched."""
-
-
 @dataclass
 class StageResult:
     stage: str
@@ -92,9 +87,9 @@ def load_raw(
     spark: SparkSession, cfg: LayerConfig, source: str | DataFrame, verbose: bool = False,
 ) -> StageResult:
     """Load CSV files (a path), or a table of delivered lines, into the raw delimited
-    table (full replace)."""
+    table (full replace).  A path without a file raises ``SourceMissing``."""
     if isinstance(source, str):
-        parsed = read_csv(spark, source, RAW_SCHEMA)
+        parsed = read_csv(spark, source)
     else:
         parsed = parse_registrations(source)
     create_layer(spark, cfg, "workload")
@@ -199,6 +194,19 @@ def summary_frame(spark: SparkSession, cfg: LayerConfig) -> DataFrame:
     return read_partitioned_parquet(spark, cfg.table_location("functional", SUMMARY_TABLE), SUMMARY_SCHEMA)
 
 
+def load_from_csv(spark: SparkSession, cfg: LayerConfig, path: str, verbose: bool = True) -> DataFrame:
+    """Takes CSV files, given by a file's or folder's path, through all four layers.
+
+    Layers that do not exist yet are created; a path without a file fails before
+    any table is touched.  Returns the stored summary.
+    """
+    raw = load_raw(spark, cfg, path, verbose=verbose)
+    landing = load_landing(spark, cfg, raw.table, verbose=verbose)
+    curated = load_curated(spark, cfg, landing.table, verbose=verbose)
+    load_summary(spark, cfg, curated.table, full_refresh=True, verbose=verbose)
+    return summary_frame(spark, cfg)
+
+
 def export_folder(cfg: LayerConfig) -> str:
     """The one configured location the CSV export writes and the document load reads."""
     return f"{cfg.root}/exports/{SUMMARY_TABLE}"

@@ -8,7 +8,7 @@ per-row projection: each task parses the lines it scanned, without an exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestage.functions.csvline import (
@@ -20,6 +20,7 @@ from lakestage.functions.csvline import (
     token_value,
 )
 from lakestage.schemas import INTEGER_COLUMNS, REGISTRATION_COLUMNS, REGISTRATION_FIELDS
+from lakestage.sources.files import read_data_lines
 
 LINE_TAGS = ["file_name", "line_no", "extract_date", "arrived_at"]
 FIELD_COUNT = len(REGISTRATION_COLUMNS)
@@ -28,14 +29,18 @@ FIELD_COUNT = len(REGISTRATION_COLUMNS)
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines after each file's header that are not empty once one trailing
     carriage return is removed; adds ``text`` (the line without it) and
-    ``tokens`` (its raw fields, split once).
+    ``tokens`` (its raw fields, split once)."""
+    return filled_lines(lines.filter(F.col("line_no") > 1))
+
+
+def filled_lines(lines: DataFrame) -> DataFrame:
+    """The same for lines without headers among them.
 
     The split goes through a one-row generator: later filters on parse
     results (such as a malformed-line test) then read the tokens computed
     here instead of having the split inlined, and repeated, inside them.
     """
-    text = strip_one_cr(F.col("line"))
-    kept = lines.filter(F.col("line_no") > 1).withColumn("text", text).filter(F.col("text") != F.lit(""))
+    kept = lines.withColumn("text", strip_one_cr(F.col("line"))).filter(F.col("text") != F.lit(""))
     return with_tokens(kept)
 
 
@@ -73,6 +78,11 @@ def parse_registrations(lines: DataFrame, tags: list[str] | None = None) -> Data
     return parsed.select(*keep, *bind_fields(F.col("tokens")))
 
 
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Registrations of the CSV files at ``path``, by the same rules as delivered lines."""
+    return filled_lines(read_data_lines(spark, path)).select(*bind_fields(F.col("tokens")))
+
+
 def malformed_reason(text: Column, tokens: Column) -> Column:
     """First reason a data line does not parse cleanly, or null when it does."""
     bad_number = F.lit(False)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakestage.sinks.files import exists
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table stored as ``{folder}/{name}.parquet``."""
@@ -22,31 +26,45 @@ def scan_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType, header: bool = True, sep: str = ","
-) -> DataFrame:
-    """Delimited files bound to ``schema`` by position; the header is skipped.
+class SourceMissing(RuntimeError):
+    """The source of a load does not exist; its target was left untouched."""
+
 
-    Permissive: a malformed number becomes null, short rows are padded with
-    nulls and extra fields are dropped.  Outer spaces are kept, and a quoted
-    empty field is blank text, not null.
+def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Column ``line``: every line of the text files at ``path`` after the first of each file.
+
+    ``path`` is a file or a folder, whose folders may hold further files.  Large
+    files are split between tasks.  The task that reads a file's beginning meets
+    its first line first, and takes that one out.  Fails when there is no file.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", str(header).lower()).option("sep", sep)
-        .option("quote", '"').option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-        .option("enforceSchema", "true").option("mode", "PERMISSIVE")
-        .option("nullValue", "\u0001").option("emptyValue", "")
-        .csv(path)
-    )
+    if not exists(spark, path):
+        raise SourceMissing(f"{path} does not exist")
+    files = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    if not files.inputFiles():
+        raise SourceMissing(f"{path} holds no file")
+
+    def without_first(batches):
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            own = batch.column("file")  # the file's hash in its first block, null in later ones
+            before = pa.concat_arrays([pa.array([last], pa.int64()), own.slice(0, len(own) - 1)])
+            last = own[-1].as_py()
+            goes_on = pc.fill_null(pc.equal(own, before), False)
+            yield pa.RecordBatch.from_arrays([batch.column("line")], ["line"]).filter(
+                pc.or_(goes_on, pc.is_null(own)))
+
+    start = F.col("_metadata.file_block_start") == 0
+    return files.select(F.col("value").alias("line"), F.when(
+        start, F.xxhash64("_metadata.file_path")).alias("file")).mapInArrow(without_first, "line string")
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Delimited files with names from the header and types inferred from values.
 
-    Inference costs a full extra pass over the input; pipelines that know the
-    schema should use :func:`read_csv`.
+    Inference costs a full extra pass over the input; loads that know the schema
+    should use it.
     """
     return (
         spark.read.option("header", "true").option("inferSchema", "true")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 
 from lakestage.catalog.layers import define_text_table, list_partitions
 from lakestage.functions.csvline import parse_fields
@@ -14,7 +15,7 @@ from lakestage.plans.pipeline import PipelineSettings, run_pipeline
 from lakestage.plans.workspace import new_deployment
 from lakestage.schemas import RAW_SCHEMA, REGISTRATION_COLUMNS, REGISTRATION_FIELDS
 from lakestage.sinks.tables import overwrite_text
-from lakestage.sources.extracts import classify_lines, parse_registrations
+from lakestage.sources.extracts import classify_lines, parse_registrations, read_csv
 
 from .brute import parse
 
@@ -44,6 +45,44 @@ def test_stages_from_csv_files(spark, scratch):
     assert len(documents) == 3 and (documents["state"] == "").sum() == 1
 
 
+def test_files_are_read_by_the_rules_of_delivered_lines(spark, scratch):
+    texts = [line(1, city='"Sea"ttle'), line(2).replace(",2020,", ",+2020,"), "   ", "", "\r",
+             line(3) + "\r", line(4).replace("5YJ3E1EA4", '""'), "c1,c2,c3"]
+    for name, header in (("a.csv", "\ufeffVIN,County"), ("b.csv", ""), ("c.csv", texts[0])):
+        with open(f"{scratch}/{name}", "w", newline="") as f:
+            f.write("\n".join([header, *texts]) + "\n")
+    frame = spark.createDataFrame([(name, i + 2, t) for name in "abc" for i, t in enumerate(texts)],
+                                  "file_name string, line_no bigint, line string")
+    expected = parse_registrations(frame)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (previous, "100"):  # whole files, then files cut between tasks
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            got = read_csv(spark, scratch)
+            assert got.count() == expected.count() == 18
+            assert got.exceptAll(expected).count() == 0
+            assert read_csv(spark, f"{scratch}/b.csv").count() == 6
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_first_load_and_paths_without_files(spark, scratch, capsys):
+    os.makedirs(f"{scratch}/in/more")
+    os.makedirs(f"{scratch}/empty")
+    for name in ("a.csv", "more/b.csv"):
+        with open(f"{scratch}/in/{name}", "w") as f:
+            f.write("\n".join(["header", line(1), line(2, reach=0), line(3, year=2000)]) + "\n")
+    cfg = new_deployment(spark, "first", env="first")
+    for _ in range(2):
+        got = stages.load_from_csv(spark, cfg, f"{scratch}/in").collect()
+        assert [tuple(r) for r in got] == [("WA", "BEV", 4, 100.0, 2020)]
+    assert capsys.readouterr().out.count("POINT (1 2)") == 2 * 2 * 6  # all rows of raw and landing, twice
+    for path in (f"{scratch}/empty", f"{scratch}/missing"):
+        with pytest.raises(stages.SourceMissing):
+            stages.load_from_csv(spark, cfg, path)
+    assert spark.table(cfg.table("workload", stages.VEHICLE_TABLE)).count() == 6
+
+
 def test_stray_quotes_lose_no_text(spark):
     texts = ['Sea"ttle', '"Sea"ttle', '"a ""b"" c"d"e', '"open, to the end', '"""', '""']
     lines = [line(i, city=t) for i, t in enumerate(texts)] + [line(9).replace(",2020,", ',2021"x,'),

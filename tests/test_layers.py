@@ -14,7 +14,7 @@ from lakestage.plans import stages
 from lakestage.plans.workspace import new_deployment
 from lakestage.schemas import RAW_SCHEMA, REGISTRATION_FIELDS
 from lakestage.sinks.tables import ColumnMismatch, write_by_name
-from lakestage.sources.files import read_csv
+from lakestage.sources.extracts import read_csv
 
 from .compare import assert_same_rows
 
@@ -48,7 +48,7 @@ def test_edge_case_csv(spark, scratch):
     path = os.path.join(scratch, "edge.csv")
     with open(path, "w") as f:
         f.write(EDGE_CSV)
-    raw = read_csv(spark, path, RAW_SCHEMA)
+    raw = read_csv(spark, path)
     assert raw.count() == 14
     curated = curate(raw)
     rows = curated.collect()
