@@ -31,6 +31,9 @@ CHOSEN = r"(?s)(?<![b-zB-Z1-9])(?=(.{8}))"
 #: Nine hashes give eight bands of two: of lines with a few changed characters that share four
 #: fifths of their shingles or more, over 99 percent have a band in common.
 SMALLEST = 9
+#: Shorter lines have too few of those, so their signature takes every shingle.  Similar lines
+#: differ in length by a quarter at most; in that range above this length, lines have both.
+SHORT = 64
 #: Lines in a block: two blocks are compared in one unit of work.
 BLOCK = 200
 
@@ -48,15 +51,21 @@ def jaccard(left: Column, right: Column) -> Column:
     return F.transform(sizes, lambda n: n["common"] / (n["both"] - n["common"]))[0]
 
 
-def signature(line: Column) -> Column:
-    """A hash for each band; an empty array for a line too short for one."""
-    smallest = F.slice(F.sort_array(shingles(line, CHOSEN)), 1, SMALLEST)
-    # A lone hash is a band by itself; otherwise the last one has no partner.
+def bands(hashes: Column) -> Column:
+    """A hash for each two neighbours among the smallest of ``hashes``; a lone one is a band by itself."""
+    smallest = F.slice(F.sort_array(hashes), 1, SMALLEST)
     return F.transform(F.array(smallest), lambda h: F.slice(
         F.zip_with(h, F.slice(h, 2, SMALLEST), lambda a, b: F.xxhash64(a, b)),
         1, F.greatest(F.size(h) - 1, F.lit(1))))[0]
 
 
+def signature(line: Column) -> Column:
+    """A hash for each band; an empty array for a line too short for one."""
+    none = F.array().cast("array<bigint>")
+    return F.concat(F.when(F.length(line) > SHORT, bands(shingles(line, CHOSEN))).otherwise(none),
+                    F.when(F.length(line) <= SHORT * 5 / 4 + SHINGLE, bands(shingles(line))).otherwise(none))
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every line with a character other than white space: ``doc``, ``place``, ``line``, ``key``."""
     lines = docs.select(docs[id_col].alias("doc"),
