@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakestage.operators import extracts, history, runs
+from lakestage.operators import drift, extracts, history, runs
+from lakestage.operators.cleaning import quality_filter
+from lakestage.plans.workspace import new_run_folder
+from lakestage.sources.extracts import parse_registrations
 from lakestage.sources.files import read_table
 
 LINES = "ev_csv_lines"
@@ -76,3 +79,11 @@ def vehicle_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fleet_by_extract_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles and mean range per state and type, as known at each extract date."""
     return history.fleet_by_date(read_table(spark, tables_dir, LINES))
+
+
+def extract_range_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the electric ranges moved between extracts, from one stored sketch per file."""
+    kept = quality_filter(parse_registrations(read_table(spark, tables_dir, LINES), ["file_name", "extract_date"]))
+    path = new_run_folder(spark, "range-sketches")
+    drift.range_sketches(kept, ["extract_date", "file_name"]).write.parquet(path)
+    return drift.range_drift(spark.read.parquet(path))

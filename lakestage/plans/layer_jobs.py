@@ -28,9 +28,10 @@ from lakestage.catalog.layers import (
 from lakestage.operators.cleaning import curate, rejected_rows
 from lakestage.operators.extracts import latest_records
 from lakestage.operators.summaries import vehicle_summary
-from lakestage.plans import stages
+from lakestage.operators.summary_changes import row_changes
+from lakestage.plans import running_summary, stages
 from lakestage.plans.pipeline import PipelineSettings, run_pipeline
-from lakestage.plans.workspace import new_deployment
+from lakestage.plans.workspace import new_deployment, new_run_folder
 from lakestage.schemas import (
     CURATED_COLUMNS,
     CURATED_FIELDS,
@@ -40,6 +41,7 @@ from lakestage.schemas import (
     SUMMARY_COLUMNS,
     SUMMARY_SCHEMA,
 )
+from lakestage.sinks import places
 from lakestage.sinks.tables import refresh_partitioned, write_by_name
 from lakestage.sources.extracts import bind_fields, classify_lines
 from lakestage.sources.files import (
@@ -310,7 +312,8 @@ def merge_by_vehicle_id(target: DataFrame, source: DataFrame) -> DataFrame:
     )
 
 
-def upsert_curated(spark: SparkSession, cfg: LayerConfig, records: DataFrame) -> int:
+def upsert_curated(spark: SparkSession, cfg: LayerConfig, records: DataFrame,
+                   changes_path: str | None = None) -> int:
     """Merge raw-layout records into the stored curated table by vehicle id.
 
     Records are curated first and those failing the quality rules are
@@ -323,6 +326,9 @@ def upsert_curated(spark: SparkSession, cfg: LayerConfig, records: DataFrame) ->
     incoming rows and of the stored rows they take the place of.  A year left
     without rows is replaced by nothing, which removes its files, and its
     partition is dropped; other years are neither read nor written.
+
+    ``changes_path`` takes the rows that the merge adds and removes, with their
+    numbers (:func:`lakestage.operators.summary_changes.row_changes`).
     """
     table = cfg.table("curated", stages.VEHICLE_TABLE)
     location = cfg.table_location("curated", stages.VEHICLE_TABLE)
@@ -337,6 +343,8 @@ def upsert_curated(spark: SparkSession, cfg: LayerConfig, records: DataFrame) ->
     )
     touched_years = {r.model_year for r in touched.collect()}
     affected = target.join(F.broadcast(touched), "model_year", "left_semi")
+    if changes_path:
+        row_changes(affected.join(ids, "dol_vehicle_id", "left_semi"), source).write.parquet(changes_path)
     merge_by_vehicle_id(affected, source).write.mode("errorifexists").parquet(f"{staging}/touched")
     merged = spark.read.parquet(f"{staging}/touched")
     kept_years = {r.model_year for r in merged.select("model_year").distinct().collect()}
@@ -357,3 +365,22 @@ def curated_upsert_by_vehicle_id(spark: SparkSession, tables_dir: str) -> DataFr
     latest = latest_records(read_table(spark, tables_dir, LINES)).select(*REGISTRATION_COLUMNS)
     upsert_curated(spark, cfg, latest)
     return stages.curated_frame(spark, cfg)
+
+
+def summary_incremental_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored summary after an upsert, brought up to date from the changed rows alone."""
+    cfg, _ = _curated(spark, tables_dir, "running-summary")
+    running_summary.start(spark, cfg, stages.curated_frame(spark, cfg))
+    latest = latest_records(read_table(spark, tables_dir, LINES)).select(*REGISTRATION_COLUMNS)
+    changes = f"{cfg.root}/_changes/1"
+    upsert_curated(spark, cfg, latest, changes)
+    running_summary.apply_changes(spark, cfg, spark.read.parquet(changes), number=1)
+    return running_summary.read(spark, cfg, since=0)
+
+
+def curated_location_layout(spark: SparkSession, tables_dir: str, rows_per_file: int = 10_000) -> DataFrame:
+    """Curated rows stored by place: for every cell of one degree, how many files hold its vehicles."""
+    cfg, _ = _curated(spark, tables_dir, "places")
+    folder = new_run_folder(spark, "by-place")
+    places.store_by_place(stages.curated_frame(spark, cfg), "vehicle_location", folder, rows_per_file)
+    return places.files_per_cell(spark, folder, "vehicle_location")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakestage.operators import (
     distributions,
     estimates,
+    labels,
     profiling,
     rankings,
     reconciliation,
@@ -207,3 +208,8 @@ def utility_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missing_range_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated registrations with an estimate where the electric range was never researched."""
     return estimates.estimate_ranges(curate(registrations(spark, tables_dir)))
+
+
+def misspelt_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """County, city, make and model names that differ by a letter or two."""
+    return labels.misspelt_labels(read_table(spark, tables_dir, REGISTRATIONS), ["county", "city", "make", "model"])

@@ -12,7 +12,9 @@ batch raw load does, and
 * keeps the state, type and model-year summary current in a stateful
   aggregation whose state (one count and sum per group) lives in the
   checkpoint; each micro-batch rewrites the complete summary, an idempotent
-  write, so a replayed batch after a failure changes nothing.
+  write, so a replayed batch after a failure changes nothing, or
+* keeps each vehicle's newest record in keyed state and writes the records that a
+  micro-batch changed into a folder of its own; a replayed batch replaces it.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakestage.operators.cleaning import clean_registrations
-from lakestage.schemas import LINES_SCHEMA, SUMMARY_COLUMNS, SUMMARY_KEYS
+from lakestage.schemas import LINES_SCHEMA, REGISTRATION_COLUMNS, SUMMARY_COLUMNS, SUMMARY_KEYS
 from lakestage.sources.extracts import parse_registrations
 
 INGEST_TAGS = ["file_name", "line_no"]
@@ -81,3 +83,37 @@ def start_summary(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+#: What makes a record newer than another one of the same vehicle, most important first.
+NEWEST = ["extract_date", "arrived_at", "file_name", "line_no"]
+
+
+def start_latest_records(
+    spark: SparkSession, inbox: str, records_path: str, checkpoint: str,
+    files_per_batch: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the newest record of every vehicle of all delivered lines at ``records_path``.
+
+    The state holds one record per vehicle, however late a file arrives; for very
+    many vehicles choose the RocksDB state store.  ``latest_records`` reads the
+    result at any time.
+    """
+    parsed = parse_registrations(delivered_lines(spark, inbox, files_per_batch), NEWEST)
+    record = F.struct(*REGISTRATION_COLUMNS, "extract_date").alias("record")
+    newest = parsed.where("dol_vehicle_id is not null").groupBy(F.col("dol_vehicle_id").alias("vehicle")).agg(
+        F.max(F.struct(*NEWEST, record)).alias("newest"))
+
+    def publish(batch: DataFrame, number: int) -> None:
+        batch.select("newest").write.mode("overwrite").parquet(f"{records_path}/batch={number}")
+
+    writer = newest.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def latest_records(spark: SparkSession, records_path: str) -> DataFrame:
+    """Every vehicle's newest record so far: its columns and ``extract_date``."""
+    changed = spark.read.parquet(records_path)
+    newest = changed.groupBy("newest.record.dol_vehicle_id").agg(F.max("newest").alias("newest"))
+    return newest.select("newest.record.*")
