@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakestage.functions.csvline import is_integer_text, strip_one_cr
 from lakestage.functions.text import upper_text
 from lakestage.operators.sequences import with_predecessor
+from lakestage.plans.workspace import new_run_folder
 from lakestage.schemas import INTEGER_COLUMNS, REGISTRATION_COLUMNS
 from lakestage.sources.extracts import (
     data_lines,
@@ -65,9 +66,12 @@ def late_files(lines: DataFrame) -> DataFrame:
     maximum over arrival time is then found per arrival day: a calendar of
     days carries the running maximum of earlier days, and within a day each
     file is compared only with the extracts first seen that day.  Every join
-    is an equi-join on the day; nothing is compared pairwise across days.
+    is an equi-join on the day; nothing is compared pairwise across days.  The
+    list of files is stored, so the lines are read once.
     """
-    files = delivered_files(lines).withColumn("day", F.to_date("arrived_at"))
+    path = new_run_folder(lines.sparkSession, "files")
+    delivered_files(lines).withColumn("day", F.to_date("arrived_at")).write.parquet(path)
+    files = lines.sparkSession.read.parquet(path)
     firsts = (
         files.groupBy("extract_date").agg(F.min("arrived_at").alias("first_arrival"))
         .withColumn("day", F.to_date("first_arrival"))

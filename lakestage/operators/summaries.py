@@ -8,7 +8,7 @@ salting is needed for sums, counts and means.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestage.functions.text import trim_text
@@ -108,12 +108,9 @@ def utility_share_by_state(curated: DataFrame) -> DataFrame:
     grouped = exploded.groupBy("state", "utility", F.isnull("_pos").alias("_none")).agg(
         F.count(F.lit(1)).alias("vehicles"),
         F.count_if(F.coalesce("_pos", F.lit(0)) == 0).alias("_own"))
-    counts = grouped.filter(~F.col("_none"))
-    per_state = grouped.groupBy("state").agg(F.sum("_own").alias("_state_vehicles"))
-    joined = counts.join(per_state, counts["state"].eqNullSafe(per_state["state"]))
-    return joined.select(
-        counts["state"], "utility", "vehicles", (F.col("vehicles") / F.col("_state_vehicles")).alias("share")
-    )
+    of_state = F.sum("_own").over(Window.partitionBy("state"))  # a row per utility of the state
+    shared = grouped.withColumn("share", F.col("vehicles") / of_state)
+    return shared.filter(~F.col("_none")).select("state", "utility", "vehicles", "share")
 
 
 def postal_summary(curated: DataFrame) -> DataFrame:
@@ -125,11 +122,10 @@ def postal_summary(curated: DataFrame) -> DataFrame:
 def state_totals(curated: DataFrame) -> DataFrame:
     """Vehicles, mean range and share of all kept vehicles per state.
 
-    The share divides by the sum of the states' counts.
+    The share divides by the sum of the states' counts, a window over one row per state.
     """
-    per_state = group_count_avg(curated, ["state"])
-    total = per_state.agg(F.sum("total_vehicles")).scalar()
-    return per_state.withColumn("share", F.col("total_vehicles") / total)
+    total = F.sum("total_vehicles").over(Window.partitionBy())
+    return group_count_avg(curated, ["state"]).withColumn("share", F.col("total_vehicles") / total)
 
 
 def rollup_summary(curated: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ from lakestage.catalog.layers import (
 )
 from lakestage.operators.cleaning import curate, rejected_rows
 from lakestage.operators.extracts import latest_records
-from lakestage.operators.summaries import vehicle_summary
+from lakestage.operators.protection import hide_small_groups
+from lakestage.operators.summaries import rollup_summary, vehicle_summary
 from lakestage.operators.summary_changes import row_changes
 from lakestage.plans import running_summary, stages
 from lakestage.plans.pipeline import PipelineSettings, run_pipeline
@@ -42,6 +43,7 @@ from lakestage.schemas import (
     SUMMARY_SCHEMA,
 )
 from lakestage.sinks import places
+from lakestage.sinks.exports import export_csv
 from lakestage.sinks.tables import refresh_partitioned, write_by_name
 from lakestage.sources.extracts import bind_fields, classify_lines
 from lakestage.sources.files import (
@@ -63,6 +65,15 @@ DOCUMENT_SCHEMA = T.StructType([
     T.StructField("model_year", T.IntegerType()),
 ])
 
+PROTECTED_SCHEMA = T.StructType([
+    T.StructField("level", T.IntegerType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("electric_vehicle_type", T.StringType()),
+    T.StructField("model_year", T.IntegerType()),
+    T.StructField("total_vehicles", T.LongType()),
+    T.StructField("avg_electric_range", T.DoubleType()),
+])
+
 
 def raw_layer_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered CSV lines parsed into the raw delimited table, read back."""
@@ -384,3 +395,12 @@ def curated_location_layout(spark: SparkSession, tables_dir: str, rows_per_file:
     folder = new_run_folder(spark, "by-place")
     places.store_by_place(stages.curated_frame(spark, cfg), "vehicle_location", folder, rows_per_file)
     return places.files_per_cell(spark, folder, "vehicle_location")
+
+
+def protected_summary_export(spark: SparkSession, tables_dir: str, least: int = 10) -> DataFrame:
+    """The summary with its subtotals as one CSV file for publication, small groups hidden; read back."""
+    cfg = new_deployment(spark, "protected")
+    groups = rollup_summary(curate(read_table(spark, tables_dir, REGISTRATIONS)))
+    path = export_csv(hide_small_groups(groups, least), f"{cfg.root}/published/{stages.SUMMARY_TABLE}",
+                      "vehicle_summary_protected.csv")
+    return read_delimited_export(spark, path, PROTECTED_SCHEMA)

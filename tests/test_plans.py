@@ -20,6 +20,11 @@ def test_summary_plan(spark, sf01):
     assert "GreaterThan(model_year,2000)" in text and "GreaterThanOrEqual(electric_range,0)" in text
 
 
+def test_tables_are_read_once(spark, sf01):
+    for job in (reports.state_totals, reports.utility_share_by_state):
+        assert plan_text(job(spark, sf01)).count("PushedFilters") == 1, job.__name__
+
+
 def test_year_scan_prunes_partitions(spark, sf01):
     df = layer_jobs.curated_year_scan(spark, sf01)
     text = plan_text(df)
