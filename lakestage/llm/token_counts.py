@@ -25,7 +25,7 @@ from lakestage.llm.batches import held, map_text, texts
 from lakestage.llm.bpe import byte_letters
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-CACHE_WORDS = 700_000
+CACHE_WORDS = 1_500_000
 
 
 class PrefixCounts:
