@@ -55,6 +55,9 @@ class OpenCapacities:
         return None
 
 
+RANK = "task int, rank bigint"
+
+
 @dataclass
 class Run:
     """Pieces ``rank .. `` of one length: ``each`` of them go into every sequence from ``sequence``."""
@@ -108,11 +111,12 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     """Pieces of every whole text's ids with ``end_id`` after them.
 
     Columns: ``id_col``, ``piece`` (from 0), ``start``, ``length`` and ``ids``
-    (binary, 32-bit little-endian).  Null and empty texts give the end id alone.
+    (binary, 32-bit little-endian), and those of ``numbered``.  Null and empty
+    texts give the end id alone.
     """
     kind = docs.select(id_col).schema[0].dataType.simpleString()
 
-    def run(batches):
+    def cut(batches):
         cache = library_tokens(tokenizer)
         for part in text_slices(batches, "text"):
             tokens, ends = with_end(*cache.encode_texts(texts(part, "text")), end_id)
@@ -133,11 +137,17 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
 
     narrow = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     return narrow.mapInArrow(
-        run, f"`{id_col}` {kind}, piece int, start bigint, length bigint, ids binary")
+        lambda batches: _ranked(cut(batches)),
+        f"`{id_col}` {kind}, piece int, start bigint, length bigint, ids binary, {RANK}")
 
 
-def _numbered(batches):
-    """Adds each piece's task and its rank among the task's pieces of its length."""
+def numbered(pieces: DataFrame) -> DataFrame:
+    """Adds each piece's ``task`` and its ``rank`` among the task's pieces of its length."""
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    return pieces.mapInArrow(_ranked, f"{fields}, {RANK}")
+
+
+def _ranked(batches):
     task, seen = TaskContext.get().partitionId(), np.zeros(0, np.int64)
     for batch in batches:
         length = batch.column("length").to_numpy()
@@ -153,14 +163,15 @@ def _numbered(batches):
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Adds ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``capacity``.
+    """Gives ``numbered`` pieces of a ``length`` from 1 to ``capacity`` a ``sequence_id`` and ``offset``.
 
     The pieces are written once to the shared work folder and read from there,
     so ranks hold even if tasks are run again.  No rows give no rows.
     """
     path = new_run_folder(pieces.sparkSession, "pieces")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    pieces.mapInArrow(_numbered, f"{fields}, task int, rank bigint").write.parquet(path)
+    names = [c for c in pieces.columns if c not in ("task", "rank")]
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.select(names).schema)
+    pieces.write.parquet(path)
     stored = pieces.sparkSession.read.parquet(path)
     by_task = stored.groupBy("task", "length").count()
     before = Window.partitionBy("length").orderBy("task").rowsBetween(
@@ -176,8 +187,6 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     order = np.argsort(keys)
     keys, table = keys[order], table[order]
 
-    names = pieces.columns
-
     def place(batches):
         for batch in batches:
             length, rank = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
