@@ -3,8 +3,8 @@
 Byte-level BPE never joins a non-blank character with white space after it, so
 a text falls into chunks (white space, then non-blank characters) that encode
 independently.  Few chunks of a batch are new to a worker; only those are
-encoded, all others are array look-ups.  The cache starts anew once it is full,
-so its memory is bounded whatever the corpus holds.
+encoded, all others are array look-ups.  Once the cache is full, chunks that
+were met only once make way, so its memory is bounded whatever the corpus holds.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from lakestage.llm.batches import held, spans
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _RUN = re.compile(rf"[{BLANK}] ")
 _CHUNK = re.compile(rf"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+$")
-CACHE_CHUNKS = 500_000
+CACHE_CHUNKS = 1_000_000
+CACHE_CHARS = 20_000_000
 
 
 def split_chunks(text: str) -> list:
@@ -60,18 +61,32 @@ class ChunkTokens:
 
     def __init__(self, encode: Callable[[list[str]], list], limit: int = CACHE_CHUNKS):
         self.encode, self.limit = encode, limit
-        self._clear()
-
-    def _clear(self) -> None:
         self.rows = key_numbers()
+        self.chars = 0
+        self.uses = np.empty(0, np.int64)  # since chunks last made way
         self.starts = np.empty(0, np.int64)
         self.lengths = np.empty(0, np.int64)
         self.tokens = np.empty(0, np.int32)
 
+    def _make_way(self) -> None:
+        """Keeps the chunks used most, none that was used once, and half of the room at most."""
+        order = np.argsort(-self.uses, kind="stable")[:self.limit // 2]
+        keys = list(self.rows)
+        lengths = np.fromiter((len(chunk_text(keys[i])) for i in order), np.int64, len(order))
+        stay = (self.uses[order] > 1) & (np.cumsum(lengths) <= CACHE_CHARS // 2)
+        order, self.chars = order[stay], int(lengths[stay].sum())
+        self.rows = key_numbers()
+        for i in order:
+            self.rows[keys[i]]
+        self.tokens = self.tokens[spans(self.starts[order], self.lengths[order])]
+        self.lengths = self.lengths[order]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.uses = np.zeros(len(order), np.int64)
+
     def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text ends in it."""
-        if len(self.rows) > self.limit:
-            self._clear()
+        if len(self.rows) > self.limit or self.chars > CACHE_CHARS:
+            self._make_way()
         keys, counts = [], []
         for text in texts:
             own = split_chunks(text)
@@ -79,13 +94,18 @@ class ChunkTokens:
             counts.append(len(own))
         rows, new = number_keys(self.rows, keys)
         if len(new):
-            ids = self.encode([chunk_text(k) for k in new])
+            chunks = [chunk_text(k) for k in new]
+            self.chars += sum(map(len, chunks))
+            ids = self.encode(chunks)
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             self.starts = np.concatenate([self.starts,
                                           len(self.tokens) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.tokens = np.concatenate([self.tokens, np.fromiter(
                 itertools.chain.from_iterable(ids), np.int32, int(lengths.sum()))])
+        uses = np.bincount(rows, minlength=len(self.rows))
+        uses[:len(self.uses)] += self.uses
+        self.uses = uses
         sizes = self.lengths[rows]
         tokens = self.tokens[spans(self.starts[rows], sizes)]
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts, dtype=np.int64)]
