@@ -107,5 +107,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
              .select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before")))
     docs = segments.mapInArrow(
         run, "file int, doc_id bigint, within bigint, n_tokens bigint, ids binary")
-    return docs.join(files, "file").select(
+    return docs.join(F.broadcast(files), "file").select(
         "doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids")
