@@ -23,11 +23,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakestage.catalog.layers import LayerConfig, create_layer, define_parquet_table
 from lakestage.operators.cleaning import clean_registrations
-from lakestage.schemas import LINES_SCHEMA, REGISTRATION_COLUMNS, SUMMARY_COLUMNS, SUMMARY_KEYS
+from lakestage.schemas import (
+    LINES_SCHEMA,
+    REGISTRATION_COLUMNS,
+    REGISTRATION_FIELDS,
+    SUMMARY_COLUMNS,
+    SUMMARY_KEYS,
+)
 from lakestage.sources.extracts import parse_registrations
 
 INGEST_TAGS = ["file_name", "line_no"]
+INGEST_TABLE = "electric_vehicle_stream"
 
 
 def delivered_lines(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,6 +47,19 @@ def delivered_lines(spark: SparkSession, inbox: str, files_per_batch: int | None
     return stream.parquet(inbox)
 
 
+def define_ingest_table(spark: SparkSession, cfg: LayerConfig) -> tuple[str, str]:
+    """The raw table that takes streamed rows, and its location for ``start_ingest``.
+
+    It holds the registration columns after each row's file and line number.
+    Rows that are already stored there stay.
+    """
+    create_layer(spark, cfg, "workload")
+    table, location = (f("workload", INGEST_TABLE) for f in (cfg.table, cfg.table_location))
+    fields = [(name, LINES_SCHEMA[name].dataType) for name in INGEST_TAGS] + REGISTRATION_FIELDS
+    define_parquet_table(spark, table, fields, [], location, replace=True)
+    return table, location
+
+
 def start_ingest(
     spark: SparkSession, inbox: str, table_path: str, checkpoint: str,
     files_per_batch: int | None = None, available_now: bool = True,

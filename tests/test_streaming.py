@@ -9,7 +9,8 @@ from lakestage.operators.cleaning import clean_registrations
 from lakestage.operators.summaries import vehicle_summary
 from lakestage.schemas import LINES_SCHEMA, SUMMARY_SCHEMA
 from lakestage.sources.extracts import parse_registrations
-from lakestage.streaming.extracts import start_ingest, start_summary
+from lakestage.operators.extracts import latest_records as latest_of_batch
+from lakestage.streaming.extracts import latest_records, start_ingest, start_latest_records, start_summary
 
 from .compare import assert_same_rows
 
@@ -42,19 +43,26 @@ def test_ingest_and_summary_survive_restarts(spark, scratch):
     ])
     late = delivery("f0.csv", dt.date(2023, 12, 1), dt.datetime(2024, 2, 3), [
         'V6,King,Seattle,WA,98101,2020,Acme,One,BEV,Eligible,300,1,16,,U1,530',
+        'OLD,King,Seattle,WA,98101,1999,Acme,One,BEV,Eligible,300,1,11,,U1,530',
     ])
     for batch in (first, second + late, []):
         if batch:
             deliver(spark, inbox, batch)
         start_ingest(spark, inbox, raw, ck_raw).awaitTermination()
         start_summary(spark, inbox, summary, ck_sum).awaitTermination()
+        start_latest_records(spark, inbox, f"{scratch}/latest", f"{scratch}/ck_latest").awaitTermination()
 
     lines = spark.createDataFrame(first + second + late, LINES_SCHEMA)
     expected = parse_registrations(lines, ["file_name", "line_no"])
     got = spark.read.parquet(raw)
-    assert got.count() == 6
+    assert got.count() == 7
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
 
     expected_summary = vehicle_summary(clean_registrations(parse_registrations(lines)))
     got_summary = spark.read.schema(SUMMARY_SCHEMA).parquet(summary)
     assert_same_rows([tuple(r) for r in got_summary.collect()], [tuple(r) for r in expected_summary.collect()])
+
+    newest, expected_newest = latest_records(spark, f"{scratch}/latest"), latest_of_batch(lines)
+    assert newest.where("dol_vehicle_id = 11").first()["vin"] == "V1"  # the late, older record does not win
+    assert_same_rows([tuple(r) for r in newest.select(expected_newest.columns).collect()],
+                     [tuple(r) for r in expected_newest.collect()])
