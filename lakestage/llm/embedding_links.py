@@ -6,7 +6,8 @@ window on it is found by binary search, and collisions are counted per pair.
 Pairs with enough of them are verified by their cosine in double precision.
 
 Groups keep the work below all pairs: a vector belongs to the random axis that
-it points along most.  This repeats with other axes; a pair counts in the first
+it points along most.  The more vectors, the more such choices make up a group, so
+groups keep their size.  This repeats with other axes; a pair counts in the first
 grouping where it meets.  The count asked for and the number of groupings follow
 from simulated pairs right at the similarity asked for.
 """
@@ -14,7 +15,7 @@ from simulated pairs right at the similarity asked for.
 from __future__ import annotations
 
 import functools
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ AXES = 12
 WINDOW = 1.6  # in standard deviations of a pair at the similarity asked for
 MISSED = 5e-4  # of pairs at that similarity, by either cause
 BLOCK_ROWS = 1_500
+GROUP_ROWS = 2_000  # about as many vectors share a group
 
 
 @dataclass
@@ -39,16 +41,18 @@ class Projections:
     axes: np.ndarray
     window: float
     collisions: int
+    choices: int  # that make up a group
 
     def groups(self, units: np.ndarray) -> np.ndarray:
         """The group of every vector in every grouping."""
         along = np.einsum("nd,gad->nga", units, self.axes)
         best = np.abs(along).argmax(axis=2)
-        return 2 * best + (np.take_along_axis(along, best[:, :, None], 2)[:, :, 0] < 0)
+        cells = 2 * best + (np.take_along_axis(along, best[:, :, None], 2)[:, :, 0] < 0)
+        return cells.reshape(len(units), -1, self.choices) @ (2 * AXES) ** np.arange(self.choices)
 
 
 @functools.lru_cache(maxsize=8)
-def calibrate(width: int, similarity: float, seed: int = 11) -> Projections:
+def calibrate(width: int, similarity: float, choices: int = 1, seed: int = 11) -> Projections:
     """Chooses projections for vectors of ``width`` components by simulation."""
     draw = np.random.default_rng(seed)
     unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
@@ -59,10 +63,12 @@ def calibrate(width: int, similarity: float, seed: int = 11) -> Projections:
     lines = unit(draw.standard_normal((LINES, width)))
     window = WINDOW * np.sqrt((2 - 2 * similarity) / width)
     hits = (np.abs((a - b) @ lines.T) <= window).sum(axis=1)
-    axes = unit(draw.standard_normal((64, AXES, width)))
-    every = Projections(lines, axes, window, int(np.quantile(hits, MISSED)))
-    apart = np.logical_and.accumulate(every.groups(a) != every.groups(b), axis=1).mean(axis=0)
-    every.axes = axes[:int(np.searchsorted(-apart, -MISSED)) + 1]
+    every = Projections(lines, np.empty((0, AXES, width)), window, int(np.quantile(hits, MISSED)), choices)
+    apart = np.ones(len(a), bool)
+    while apart.mean() > MISSED:  # add groupings until the pairs meet in one
+        one = replace(every, axes=unit(draw.standard_normal((choices, AXES, width))))
+        apart &= (one.groups(a) != one.groups(b))[:, 0]
+        every.axes = np.concatenate([every.axes, one.axes])
     return every
 
 
@@ -81,7 +87,7 @@ def _collisions(left: np.ndarray, right: np.ndarray, window: float) -> np.ndarra
 
 
 def link_embeddings(vectors: DataFrame, similarity: float = 0.95, id_col: str = "vec_id",
-                    vector_col: str = "embedding") -> DataFrame:
+                    vector_col: str = "embedding", group_rows: int = GROUP_ROWS) -> DataFrame:
     """Per row ``id_col``, ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other vectors with at least that cosine;
@@ -92,6 +98,9 @@ def link_embeddings(vectors: DataFrame, similarity: float = 0.95, id_col: str =
     """
     rows = vectors.select(vectors[id_col].cast("bigint").alias("id"),
                           vectors[vector_col].cast("array<double>").alias("v"))
+    choices, number = 1, vectors.count()
+    while (2 * AXES) ** choices * group_rows < number:
+        choices += 1
 
     def run(batches):
         for batch in batches:
@@ -107,7 +116,7 @@ def link_embeddings(vectors: DataFrame, similarity: float = 0.95, id_col: str =
                     continue
                 v /= np.abs(v).max(axis=1, keepdims=True)
                 v /= np.linalg.norm(v, axis=1, keepdims=True)
-                groups = calibrate(width, similarity).groups(v).astype(np.int32)
+                groups = calibrate(width, similarity, choices).groups(v).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids), pa.array([x.tobytes() for x in v], pa.binary()),
                      pa.array(list(groups), pa.list_(pa.int32())),
@@ -122,7 +131,7 @@ def link_embeddings(vectors: DataFrame, similarity: float = 0.95, id_col: str =
     def compare(group, left, right):
         v = np.frombuffer(b"".join(group.column("unit_vector").to_pylist()), np.float64)
         v = v.reshape(group.num_rows, -1)
-        chosen = calibrate(v.shape[1], similarity)
+        chosen = calibrate(v.shape[1], similarity, choices)
         on_lines = v @ chosen.lines.T
         hits = _collisions(on_lines[left], on_lines[right], chosen.window) >= chosen.collisions
         i, j = np.nonzero(hits)
