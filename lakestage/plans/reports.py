@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestage.operators import (
+    dependencies,
     distributions,
     estimates,
     labels,
@@ -213,3 +214,8 @@ def missing_range_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def misspelt_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """County, city, make and model names that differ by a letter or two."""
     return labels.misspelt_labels(read_table(spark, tables_dir, REGISTRATIONS), ["county", "city", "make", "model"])
+
+
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated columns that one to three others determine, a few rows aside, and nearly constant ones."""
+    return dependencies.column_dependencies(curate(registrations(spark, tables_dir)))
