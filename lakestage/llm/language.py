@@ -27,7 +27,6 @@ from lakestage.llm.sampling import sample_by_label
 
 LONGEST_GRAM = 5
 MODEL_TEXTS = 3_000  # labelled texts per language
-MODEL_ENTRIES = 20_000  # words, and n-grams of each length, per language
 UNSEEN = -16.0  # natural log frequency of what a language lacks
 UNKNOWN = "und"
 CACHE_SCORES = 1_000_000
@@ -101,8 +100,8 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
                   label_col: str = "lang") -> LanguageModel:
     """Learns from rows with a language.
 
-    At most about ``MODEL_TEXTS`` texts and ``MODEL_ENTRIES`` entries per
-    language and n-gram length are used, which bounds the model.
+    At most about ``MODEL_TEXTS`` texts per language are used, which bounds the
+    model.  It keeps every word and n-gram of theirs.
     """
     rows = labelled.select(labelled[id_col].alias("id"), labelled[text_col].alias("text"),
                            labelled[label_col].alias("label")).where("label is not null")
@@ -118,17 +117,13 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
                 F.sequence(F.lit(1), F.length("padded") - F.col("size") + 1),
                 lambda i: F.substring("padded", i, F.col("size"))))).alias("entry"))
     entries = parts.groupBy("label", "size", "entry").agg(F.sum("n").alias("n"))
-    group = Window.partitionBy("label", "size")
-    frequent = (entries.withColumn("total", F.sum("n").over(group))
-                .withColumn("place", F.row_number().over(group.orderBy(F.desc("n"), "entry")))
-                .where(F.col("place") <= MODEL_ENTRIES)
-                .select("label", "size", "entry", F.ln(F.col("n") / F.col("total")).alias("score")))
-    table = frequent.toArrow().to_pydict()
-    languages = sorted(set(table["label"]))
-    number = {name: i for i, name in enumerate(languages)}
-    label = np.array([number[x] for x in table["label"]], np.int64)
-    size, score = np.array(table["size"], np.int64), np.array(table["score"], np.float32)
-    hashes = _word_hashes(table["entry"])
+    total = F.sum("n").over(Window.partitionBy("label", "size"))
+    table = entries.select("label", "size", "entry", F.ln(F.col("n") / total).alias("score")).toArrow()
+    languages = sorted(pc.unique(table["label"]).to_pylist())
+    label = pc.index_in(table["label"], pa.array(languages, table["label"].type)).to_numpy()
+    size, score = table["size"].to_numpy(), table["score"].to_numpy().astype(np.float32)
+    hashes = np.concatenate([np.empty(0, np.uint64), *(
+        _word_hashes(batch.column("entry").to_pylist()) for batch in table.to_batches(100_000))])
     keys, scores = [], []
     for n in range(LONGEST_GRAM + 1):
         own = size == n
@@ -182,7 +177,7 @@ class _Reader:
 
 def _reader(docs: DataFrame, model: LanguageModel):
     """Gives a worker's reader of the model, which is sent once to each executor."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by MODEL_ENTRIES
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by MODEL_TEXTS
     name = uuid.uuid4().hex
     return lambda: held(name, lambda: _Reader(shared.value))
 
