@@ -18,6 +18,7 @@ from lakestage.operators import (
     profiling,
     rankings,
     reconciliation,
+    sites,
     sketches,
     summaries,
     trends,
@@ -219,3 +220,8 @@ def misspelt_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated columns that one to three others determine, a few rows aside, and nearly constant ones."""
     return dependencies.column_dependencies(curate(registrations(spark, tables_dir)))
+
+
+def charging_site_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places for charging sites, in order of the vehicles that each is the first to reach."""
+    return sites.charging_sites(curate(registrations(spark, tables_dir)))
