@@ -178,6 +178,22 @@ def test_similar_lines_of_every_length_share_a_band(spark):
         line_dedup.signature(F.col("a")), line_dedup.signature(F.col("b"))).cast("int")).alias("recall")).collect()
     assert len(found) > 35
     assert not [r for r in found if r["pairs"] > 40 and r["recall"] < 0.95]
+    # The texts of such lines are fetched, so they are compared exactly.
+    near = alike.groupBy("length", "edit").agg(F.count("*").alias("pairs"), F.avg(line_dedup.promising(
+        line_dedup.smallest(F.col("a")), line_dedup.smallest(F.col("b"))).cast("int")).alias("recall")).collect()
+    assert not [r for r in near if r["pairs"] > 40 and r["recall"] < 0.95]
+
+
+def test_lines_with_a_phrase_in_common_are_not_fetched(spark):
+    draw = random.Random(10)
+    lines = [" ".join(["as a matter of fact", *("".join(draw.choices("bcdfgklmnop", k=7)) for _ in range(20))])
+             for _ in range(40)]
+    lines = spark.createDataFrame([(t,) for t in lines], "line string").withColumn("key", F.xxhash64("line"))
+    hashes = lines.select(line_dedup.smallest(F.col("line")).alias("a"))
+    pairs = hashes.join(hashes.withColumnRenamed("a", "b"), F.col("a") < F.col("b"))
+    assert not pairs.where(line_dedup.promising(F.col("a"), F.col("b"))).count()
+    asked = lines.limit(3)
+    assert sorted(line_dedup._texts(lines, asked).collect()) == sorted(asked.select("key", "line").collect())
 
 
 def test_removed_lines_equal_brute_force(spark):
