@@ -111,6 +111,27 @@ def test_preferences_separate_held_out_rows():
     assert (chosen == good[1000:]).mean() > 0.9
 
 
+def test_preferences_come_from_every_labelled_row(spark):
+    n, digits = 12_000, range(len(quality_scores.MEASURES))
+    rows = spark.range(n).select(F.col("id").alias("doc_id"), F.array(*(
+        F.floor(F.col("id") / 10 ** i) % 10 for i in digits)).cast("array<double>").alias("measures"))
+    # Rows are rejected if their first digit is small.
+    labels = rows.select("doc_id", (F.col("measures")[0] >= 2).cast("int").alias("quality"))
+    model = quality_scores.learn_preferences(rows, labels, measures_col="measures")
+    every = np.array([[i // 10 ** k % 10 for k in digits] for i in range(n)])
+    shares = np.linspace(0, 1, quality_scores.BANDS + 1)[1:-1]
+    for own, column in zip(model.edges, every.T):
+        assert np.allclose(own, np.unique(np.quantile(column, shares)))
+    scored = quality_scores.score_quality(rows, model, measures_col="measures").join(labels, "doc_id")
+    wrong = F.col("quality") != (F.col("score") >= quality_scores.THRESHOLD).cast("int")
+    assert scored.where(wrong).count() <= 1  # the threshold lies at one of the rows
+    known = rows.join(labels.withColumnRenamed("quality", "label"), "doc_id").withColumnRenamed("doc_id", "id")
+    pairs = quality_scores._comparisons(known, [[d + 0.5 for d in range(9)]] * len(digits)).collect()
+    met = {side: {sum(d * 10 ** k for k, d in enumerate(p[side])) for p in pairs} for side in ("preferred", "rejected")}
+    assert met["preferred"] == {i for i in range(n) if i % 10 >= 2}
+    assert met["rejected"] == {i for i in range(n) if i % 10 < 2}
+
+
 def test_similar_documents_equal_brute_force(corpus):
     texts, frame = corpus
     sets = []
