@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lakestage.llm import bpe, packing, rans, token_counts, token_files
-from lakestage.llm.chunks import read_tokenizer
+from lakestage.llm.chunks import chunk_encoder, chunk_text, read_tokenizer, split_chunks
 
 SCHEMA = "doc_id bigint, text string, lang string, ids int"
 
@@ -42,6 +42,31 @@ def ids_of(name: str) -> list[list[int]]:
     return [model.encode(t or "", add_special_tokens=False).ids for t in odd_texts()]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_chunks_encode_together_as_they_do_alone(name):
+    class Counted:
+        """A tokenizer that counts the texts it gets."""
+
+        def __init__(self):
+            self.model, self.texts = library(name), 0
+
+        def __getattr__(self, attribute):
+            return getattr(self.model, attribute)
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.model.encode_batch_fast(texts, **options)
+
+    words = [f" {w}{i}" for i in range(2000) for w in ("word", "é", "Σ's")]
+    chunks = words + [chunk_text(k) for t in odd_texts() if t for k in split_chunks(t)]
+    model = Counted()
+    got = chunk_encoder(model)(chunks)
+    assert [list(ids) for ids in got] == [
+        e.ids for e in model.model.encode_batch_fast(chunks, add_special_tokens=False)]
+    if name.startswith("byte"):
+        assert model.texts < len(chunks) - len(words) + 20
+
+
 def test_token_counts_equal_the_library(docs):
     got = token_counts.count_prefix_tokens(docs, read_tokenizer("word_bpe_49k.json")).select(
         "n_bytes", token_counts.total_tokens(F.col("prefix_tokens"))).collect()
