@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from lakestage.catalog.layers import create_layer, define_parquet_table
 from lakestage.plans.workspace import new_deployment
+from lakestage.sinks import compaction
 from lakestage.sinks.compaction import compact_partitions, plan_merges
 from lakestage.sinks.tables import write_by_name
 
@@ -54,3 +55,25 @@ def test_compaction_keeps_rows_and_settles(spark):
                   overwrite=False)
     got = {r["year"]: r for r in compact_partitions(spark, table, location, FIELDS, "year", 20_000).collect()}
     assert 1 < got[2020]["files_after"] < got[2020]["files_before"] == 41 and got[2020]["rows"] == 4003
+
+
+def test_merged_rows_are_not_sorted(spark, monkeypatch):
+    cfg, plans = new_deployment(spark, "merge", env="unsorted"), []
+    create_layer(spark, cfg, "curated")
+    table, location = cfg.table("curated", "small"), cfg.table_location("curated", "small")
+    define_parquet_table(spark, table, FIELDS, ["year"], location)
+    for _ in range(2):
+        write_by_name(spark, spark.range(20).selectExpr("uuid() name", "cast(id % 3 as int) year"), table,
+                      overwrite=False)
+
+    def explained(spark, rows, table):
+        plans.append(spark.sql(f"EXPLAIN INSERT OVERWRITE TABLE {table} BY NAME SELECT * FROM {{rows}}",
+                               rows=rows).first()[0])
+        return write_by_name(spark, rows, table)
+
+    monkeypatch.setattr(compaction, "write_by_name", explained)
+    before = spark.conf.get(compaction.OPEN_FILES)
+    got = compact_partitions(spark, table, location, FIELDS, "year").collect()
+    assert all(r["files_after"] == 1 for r in got) and sum(r["rows"] for r in got) == 40
+    assert plans and not any("Sort" in plan for plan in plans)
+    assert spark.conf.get(compaction.OPEN_FILES) == before
