@@ -67,6 +67,24 @@ def test_chunks_encode_together_as_they_do_alone(name):
         assert model.texts < len(chunks) - len(words) + 20
 
 
+def test_new_chunks_share_one_array():
+    chunks = [" one", "two", " three\n", "", " four"]
+    got = chunk_encoder(library("byte_bpe_50k.json"))(chunks)
+    want = [library("byte_bpe_50k.json").encode(c, add_special_tokens=False).ids for c in chunks]
+    assert got.tokens.tolist() == sum(want, []) and got.lengths.tolist() == list(map(len, want))
+
+
+@pytest.mark.parametrize("lanes", [1024, 2048])
+def test_blocks_of_any_number_of_lanes_decode(monkeypatch, lanes):
+    tokens = np.random.default_rng(5).integers(0, 300, 300_000)
+    table = rans.Frequencies.count(tokens)
+    with monkeypatch.context() as patch:
+        patch.setattr(rans, "LANES", lanes)
+        block = rans.encode(tokens, table)
+    assert (rans.decode(block, table) == tokens).all()
+    assert (rans.decode(block, table, 280_000, 280_009) == tokens[280_000:280_009]).all()
+
+
 def test_token_counts_equal_the_library(docs):
     got = token_counts.count_prefix_tokens(docs, read_tokenizer("word_bpe_49k.json")).select(
         "n_bytes", token_counts.total_tokens(F.col("prefix_tokens"))).collect()
