@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lakestage.llm import bpe, packing, rans, token_counts, token_files
-from lakestage.llm.chunks import chunk_encoder, chunk_text, read_tokenizer, split_chunks
+from lakestage.llm.chunks import (
+    chunk_encoder, chunk_text, distinct_chunks, read_tokenizer, split_chunks)
 
 SCHEMA = "doc_id bigint, text string, lang string, ids int"
 
@@ -192,3 +193,12 @@ def test_empty_table(spark):
     tokenizer = read_tokenizer("byte_bpe_50k.json")
     assert bpe.encode_and_decode(none, tokenizer).count() == 0
     assert packing.pack(packing.cut_documents(none, tokenizer, 2, 8).drop("ids"), 8).count() == 0
+
+
+def test_repeated_words_are_looked_up_once():
+    texts = ["the mill and the river and the mill", "", " the river", "the  mill", "one", "river\n the end ", "a \n"]
+    keys, places, counts = distinct_chunks(texts)
+    assert [keys[i] for i in places] == [k for t in texts for k in split_chunks(t)]
+    assert counts.tolist() == [len(split_chunks(t)) for t in texts]
+    words = [k for k in keys if isinstance(k, str)]
+    assert len(words) == len(set(words))
