@@ -217,6 +217,18 @@ def test_lines_with_a_phrase_in_common_are_not_fetched(spark):
     assert sorted(line_dedup._texts(lines, asked).collect()) == sorted(asked.select("key", "line").collect())
 
 
+def test_lines_of_the_same_syllables_rarely_share_a_band(spark):
+    draw, lines = random.Random(12), []
+    for _ in range(3000):
+        words = ("".join(draw.choices("the and ing er on st re in th ed".split(), k=draw.choice([1, 1, 2, 3])))
+                 for _ in range(60))
+        lines.append((" ".join(words),))
+    frame = spark.createDataFrame(lines, "line string").repartition(8)
+    bands = frame.select("line", F.explode(line_dedup.signature(F.col("line"))).alias("band"))
+    shared = bands.join(bands.groupBy("band").count().where("count > 1"), "band")
+    assert shared.select("line").distinct().count() < len(lines) / 5
+
+
 def test_removed_lines_equal_brute_force(spark):
     draw, lines = random.Random(9), []
     for _ in range(40):
